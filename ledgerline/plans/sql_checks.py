@@ -1,7 +1,9 @@
 """DuckDB statements that state what the named queries return.
 
 Each statement runs over views named after the input tables
-(``landing_objects``, ``order_rows``, ``upload_events``) and is used by the
+(``landing_objects``, ``order_rows``, ``upload_events``, and
+``upload_events_ordered``: the notifications with their row position in the
+file as ``file_row_number``) and is used by the
 tests to cross-check the Spark jobs. They are written independently of the
 Spark code: plain SQL, one CTE per pipeline stage.
 
@@ -72,7 +74,7 @@ bad AS (
 hdr AS (
   SELECT o.object_id, o.object_key, o.size_bytes, o.header, b.bad_utf8,
          try(decode(o.header)) AS htext
-  FROM landing_objects o LEFT JOIN bad b USING (object_id)
+  FROM {{objects}} o LEFT JOIN bad b USING (object_id)
 ),
 names AS (
   SELECT *, list_filter({_REQUIRED}, lambda x: NOT list_contains(list_transform(
@@ -123,8 +125,16 @@ curated AS (
 )"""
 
 
-def _with(body: str, extra: str = "") -> str:
-    ctes = PIPELINE_CTES + (",\n" + extra if extra else "")
+# Landing objects that a creation notification announces (same bucket and
+# key, upload time equal to the event time).
+ANNOUNCED_OBJECTS = """(SELECT * FROM landing_objects lo WHERE EXISTS (
+  SELECT 1 FROM upload_events ev
+  WHERE ev.event_name = 'object_created' AND ev.bucket = lo.bucket
+    AND ev.object.key = lo.object_key AND ev.event_time = lo.uploaded_at))"""
+
+
+def _with(body: str, extra: str = "", objects: str = "landing_objects") -> str:
+    ctes = PIPELINE_CTES.replace("{objects}", objects) + (",\n" + extra if extra else "")
     return f"WITH {ctes}\n{body}"
 
 
@@ -525,7 +535,50 @@ SELECT year(order_date)::INTEGER AS year, month(order_date)::INTEGER AS month, c
 FROM ({_ORDER_TOTALS_SELECT}) GROUP BY 1, 2"""
 )
 
+STREAMING_NOTIFICATION_DEDUP = """
+SELECT notification_id, arg_min(event_name, file_row_number) AS event_name,
+       (arg_min(event_time, file_row_number) AT TIME ZONE 'UTC') AS event_time,
+       arg_min(bucket, file_row_number) AS bucket, arg_min(object.key, file_row_number) AS key,
+       (arg_min(delivered_at, file_row_number) AT TIME ZONE 'UTC') AS delivered_at
+FROM upload_events_ordered GROUP BY notification_id"""
+
+STREAMING_HOURLY_UPLOADS = """
+SELECT (date_trunc('hour', event_time) AT TIME ZONE 'UTC') AS window_start, count(*) AS uploads,
+       sum(size)::BIGINT AS bytes
+FROM (SELECT notification_id, min(event_time) AS event_time, min(object.size) AS size,
+             min(delivered_at) AS first_delivered_at
+      FROM upload_events WHERE event_name = 'object_created' GROUP BY notification_id)
+WHERE first_delivered_at <= event_time + INTERVAL 24 HOUR
+GROUP BY 1"""
+
+STREAMING_OBJECT_INGEST = _with(
+    """
+SELECT v.object_id,
+       coalesce(sum(copies), 0)::BIGINT AS rows_read,
+       (coalesce(sum(copies), 0) - count(t.object_id))::BIGINT AS duplicate_rows_removed,
+       count(*) FILTER (WHERE failure = 'null') AS null_rows_removed,
+       count(*) FILTER (WHERE failure = 'quantity') AS invalid_quantity_removed,
+       count(*) FILTER (WHERE failure = 'revenue') AS invalid_revenue_removed,
+       count(*) FILTER (WHERE failure = 'unit_price') AS invalid_unit_price_removed,
+       count(*) FILTER (WHERE failure = 'rating') AS invalid_rating_removed,
+       count(*) FILTER (WHERE t.object_id IS NOT NULL AND failure IS NULL) AS rows_written
+FROM verdicts v LEFT JOIN obj_tagged t USING (object_id)
+WHERE v.reason = 'accepted'
+GROUP BY v.object_id""",
+    f"""obj_tagged AS (
+  SELECT object_id, {_FIELDS}, count(*) AS copies, {_FAILURE} AS failure
+  FROM raw GROUP BY object_id, {_FIELDS}
+)""",
+    objects=ANNOUNCED_OBJECTS,
+)
+
+STREAMING_MONTHLY_SUMMARY = _with(SUMMARY_SELECT, objects=ANNOUNCED_OBJECTS)
+
 STATEMENTS: dict[str, str] = {
+    "streaming_notification_dedup": STREAMING_NOTIFICATION_DEDUP,
+    "streaming_hourly_uploads": STREAMING_HOURLY_UPLOADS,
+    "streaming_object_ingest": STREAMING_OBJECT_INGEST,
+    "streaming_monthly_summary": STREAMING_MONTHLY_SUMMARY,
     "validate_landing_objects": VALIDATE_LANDING_OBJECTS,
     "admit_accepted_objects": ADMIT_ACCEPTED_OBJECTS,
     "clean_orders": CLEAN_ORDERS,

@@ -58,6 +58,10 @@ def duck_for(folder: str):
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    con.execute(
+        "CREATE VIEW upload_events_ordered AS SELECT * FROM "
+        f"read_parquet('{folder}/upload_events.parquet', file_row_number = true)"
+    )
     return con
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerline.plans import queries, sql_checks
+from ledgerline.plans import queries, sql_checks, streams
 from tests.conftest import assert_same_rows, duck_for
 
 NAMES = sorted(sql_checks.STATEMENTS)
@@ -19,7 +19,8 @@ def duck(sf001):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_query_matches_sql(spark, sf001, duck, name):
-    df = getattr(queries, name)(spark, sf001)
+    fn = getattr(queries, name, None) or getattr(streams, name)
+    df = fn(spark, sf001)
     expected = duck.execute(sql_checks.STATEMENTS[name])
     expected_cols = [d[0] for d in expected.description]
     assert df.columns == expected_cols
