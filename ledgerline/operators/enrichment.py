@@ -26,9 +26,11 @@ def enrich(
     date_format: str = ORDER_DATE_FORMAT,
     fast: int = FAST_DAYS,
     medium: int = MEDIUM_DAYS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Curated rows: the order fields with ``order_date`` parsed (NULL when it
-    does not parse; the row stays) and the nine derived columns."""
+    does not parse; the row stays) and the nine derived columns, after any
+    ``carry`` columns passed through unchanged (an object id, say)."""
     c = F.col
     out = clean.withColumns({"order_date": parse_order_date(c("order_date"), date_format)})
     out = out.withColumns({"gross_amount": r2(c("quantity") * c("unit_price"))})
@@ -46,4 +48,4 @@ def enrich(
             "month": F.month(c("order_date")),
         }
     )
-    return out.select(*CURATED.fieldNames())
+    return out.select(*carry, *CURATED.fieldNames())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, customers, notifications, objects, reports
 from ledgerline.operators.summary import monthly_summary, preview, top_summary
-from ledgerline.plans import jobs
+from ledgerline.plans import jobs, upsert
 from ledgerline.plans.pipeline import from_tables
 from ledgerline.plans.workspace import new_run_folder
 from ledgerline.sources.tables import read_landing_objects, read_order_rows, read_upload_events
@@ -123,6 +123,14 @@ def incremental_clean_since_bookmark(spark: SparkSession, folder: str) -> DataFr
     return jobs.incremental_clean(lo, rows, zones)
 
 
+def curated_upsert_latest_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge all uploads into a key-versioned curated table and return its
+    current rows: those of each key's newest version, if accepted."""
+    table = f"{new_run_folder(spark, 'upsert')}/curated_versions"
+    upsert.merge_uploads(read_landing_objects(spark, folder), read_order_rows(spark, folder), table)
+    return upsert.read_upserted(spark, table)
+
+
 # ---------------------------------------------------------------- cleaning figures
 
 

@@ -101,11 +101,11 @@ raw AS (
   FROM order_rows r JOIN verdicts v USING (object_id) WHERE v.reason = 'accepted'
 ),
 tagged AS (
-  SELECT {_FIELDS}, count(*) AS copies, min(object_id) AS first_object_id,
+  SELECT {{keys}}{_FIELDS}, count(*) AS copies, min(object_id) AS first_object_id,
          {_FAILURE} AS failure
-  FROM raw GROUP BY {_FIELDS}
+  FROM raw GROUP BY {{keys}}{_FIELDS}
 ),
-clean AS (SELECT {_FIELDS} FROM tagged WHERE failure IS NULL),
+clean AS (SELECT {{keys}}{_FIELDS} FROM tagged WHERE failure IS NULL),
 e1 AS (
   SELECT * REPLACE ({_PARSED_DATE} AS order_date),
          {_r2('quantity * unit_price')} AS gross_amount
@@ -115,7 +115,7 @@ e2 AS (SELECT *, {_r2('gross_amount * discount')} AS discount_amount FROM e1),
 e3 AS (SELECT *, {_r2('gross_amount - discount_amount')} AS net_amount FROM e2),
 e4 AS (SELECT *, {_r2('net_amount * 0.18::DOUBLE')} AS gst FROM e3),
 curated AS (
-  SELECT {_FIELDS}, gross_amount, discount_amount, net_amount, gst,
+  SELECT {{keys}}{_FIELDS}, gross_amount, discount_amount, net_amount, gst,
          {_r2('net_amount + gst')} AS final_amount,
          CASE WHEN gross_amount <> 0 THEN {_r2('revenue / gross_amount * 100')} ELSE 0.0 END AS profit_margin,
          CASE WHEN delivery_days <= 2 THEN 'Fast' WHEN delivery_days <= 5 THEN 'Medium' ELSE 'Slow' END
@@ -133,8 +133,9 @@ ANNOUNCED_OBJECTS = """(SELECT * FROM landing_objects lo WHERE EXISTS (
     AND ev.object.key = lo.object_key AND ev.event_time = lo.uploaded_at))"""
 
 
-def _with(body: str, extra: str = "", objects: str = "landing_objects") -> str:
-    ctes = PIPELINE_CTES.replace("{objects}", objects) + (",\n" + extra if extra else "")
+def _with(body: str, extra: str = "", objects: str = "landing_objects", keys: str = "") -> str:
+    ctes = PIPELINE_CTES.replace("{objects}", objects).replace("{keys}", keys)
+    ctes += ",\n" + extra if extra else ""
     return f"WITH {ctes}\n{body}"
 
 
@@ -574,7 +575,14 @@ GROUP BY v.object_id""",
 
 STREAMING_MONTHLY_SUMMARY = _with(SUMMARY_SELECT, objects=ANNOUNCED_OBJECTS)
 
+# The newest version of each (bucket, key): latest upload, ties by larger id.
+LATEST_VERSION_OBJECTS = """(SELECT * FROM landing_objects lo WHERE object_id IN (
+  SELECT arg_max(object_id, (uploaded_at, object_id)) FROM landing_objects GROUP BY bucket, object_key))"""
+
+CURATED_UPSERT_LATEST_VERSION = _with("SELECT * FROM curated", objects=LATEST_VERSION_OBJECTS, keys="object_id, ")
+
 STATEMENTS: dict[str, str] = {
+    "curated_upsert_latest_version": CURATED_UPSERT_LATEST_VERSION,
     "streaming_notification_dedup": STREAMING_NOTIFICATION_DEDUP,
     "streaming_hourly_uploads": STREAMING_HOURLY_UPLOADS,
     "streaming_object_ingest": STREAMING_OBJECT_INGEST,
