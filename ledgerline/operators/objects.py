@@ -15,7 +15,7 @@ from ledgerline.functions.dates import parse_order_date, utc_day
 from ledgerline.functions.text import is_utf8
 from ledgerline.operators.cleaning import FIELDS, clean_rows, first_failure, quality_report, tag_rows
 from ledgerline.operators.intake import ACCEPTED, MISSING_COLUMNS
-from ledgerline.schema import DOUBLE_FIELDS, ORDER_FIELDS, REPORT_COUNTERS
+from ledgerline.schema import DOUBLE_FIELDS, REPORT_COUNTERS
 
 c = F.col
 
@@ -165,44 +165,51 @@ def unparsed_dates_by_object(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
+def _unpivot(wide: DataFrame, figures: tuple[str, ...]) -> DataFrame:
+    """One row per order field from a one-row frame of ``<field>__<figure>``
+    columns."""
+    entries = ", ".join(f"'{n}', " + ", ".join(f"`{n}__{f}`" for f in figures) for n in FIELDS)
+    return wide.select(F.expr(f"stack({len(FIELDS)}, {entries}) AS (field, {', '.join(figures)})"))
+
+
 def column_profile(raw: DataFrame) -> DataFrame:
     """Nulls, NaNs, distinct values, minimum and maximum of each order field.
 
-    The twelve fields are unpivoted into (field, typed value) rows and
-    profiled in one aggregation keyed by field; numbers are compared as
-    numbers and text by code point.
+    Two aggregations over the typed columns: one of counts and extremes (a
+    plain partial/final aggregate), one of the twelve exact distinct counts
+    (one Expand with map-side partial aggregation of (field, value) pairs).
+    Each result row is unpivoted to one row per field and the two are
+    joined on the field name. Numbers are compared as numbers and text by
+    code point; NaN is neither a value nor a null.
     """
-    integral = [f.name for f in ORDER_FIELDS.fields if f.dataType.typeName() in ("long", "integer")]
-    entries = []
+    simple = []
+    distinct = []
     for name in FIELDS:
-        as_long = c(name).cast("long") if name in integral else F.lit(None).cast("long")
-        as_double = c(name) if name in DOUBLE_FIELDS else F.lit(None).cast("double")
-        as_text = c(name) if name not in integral and name not in DOUBLE_FIELDS else F.lit(None).cast("string")
-        entries.append(F.struct(F.lit(name).alias("field"), as_long.alias("l"), as_double.alias("d"), as_text.alias("s")))
-    long_rows = raw.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    is_nan = F.coalesce(F.isnan(c("d")), F.lit(False))
-    present = c("l").isNotNull() | (c("d").isNotNull() & ~is_nan) | c("s").isNotNull()
-    d_ok = F.when(~is_nan, c("d"))
-    agg = long_rows.groupBy("field").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(~present & ~is_nan).alias("nulls"),
-        F.count_if(is_nan).alias("nans"),
-        F.count_distinct(F.when(present, F.coalesce(c("l").cast("string"), d_ok.cast("string"), c("s")))).alias(
-            "distinct_values"
+        col = c(name)
+        is_double = name in DOUBLE_FIELDS
+        value = F.when(~F.isnan(col), col) if is_double else col
+        nans = F.count_if(F.isnan(col)) if is_double else F.lit(0).cast("long")
+        simple += [
+            F.count_if(col.isNull()).alias(f"{name}__nulls"),
+            nans.alias(f"{name}__nans"),
+            F.min(value).cast("string").alias(f"{name}__min_value"),
+            F.max(value).cast("string").alias(f"{name}__max_value"),
+        ]
+        distinct.append(F.count_distinct(col).alias(f"{name}__distinct"))
+    figures = _unpivot(
+        raw.agg(F.count(F.lit(1)).alias("rows"), *simple).withColumns(
+            {f"{n}__rows": c("rows") for n in FIELDS}
         ),
-        F.min("l").alias("_lmin"),
-        F.max("l").alias("_lmax"),
-        F.min(d_ok).alias("_dmin"),
-        F.max(d_ok).alias("_dmax"),
-        F.min("s").alias("_smin"),
-        F.max("s").alias("_smax"),
-    )
-    return agg.select(
+        ("rows", "nulls", "nans", "min_value", "max_value"),
+    )
+    counts = _unpivot(raw.agg(*distinct), ("distinct",))
+    # Grouping treats every NaN as one value: take it off the distinct count.
+    return figures.join(counts, "field").select(
         "field",
         "rows",
         "nulls",
         "nans",
-        "distinct_values",
-        F.coalesce(c("_lmin").cast("string"), c("_dmin").cast("string"), c("_smin")).alias("min_value"),
-        F.coalesce(c("_lmax").cast("string"), c("_dmax").cast("string"), c("_smax")).alias("max_value"),
+        (c("distinct") - F.when(c("nans") > 0, 1).otherwise(0)).alias("distinct_values"),
+        "min_value",
+        "max_value",
     )

@@ -581,7 +581,25 @@ LATEST_VERSION_OBJECTS = """(SELECT * FROM landing_objects lo WHERE object_id IN
 
 CURATED_UPSERT_LATEST_VERSION = _with("SELECT * FROM curated", objects=LATEST_VERSION_OBJECTS, keys="object_id, ")
 
+def _profile_select(name: str, is_double: bool) -> str:
+    value = f"CASE WHEN NOT isnan({name}) THEN {name} END" if is_double else name
+    nans = f"count(*) FILTER (WHERE isnan({name}))" if is_double else "0::BIGINT"
+    return (
+        f"SELECT '{name}' AS field, count(*) AS rows, count(*) FILTER (WHERE {name} IS NULL) AS nulls, "
+        f"{nans} AS nans, count(DISTINCT {value}) AS distinct_values, "
+        f"min({value})::VARCHAR AS min_value, max({value})::VARCHAR AS max_value FROM raw"
+    )
+
+
+COLUMN_PROFILE = _with(
+    "\nUNION ALL\n".join(
+        _profile_select(f.strip(), f.strip() in ("unit_price", "discount", "customer_rating", "revenue"))
+        for f in _FIELDS.split(",")
+    )
+)
+
 STATEMENTS: dict[str, str] = {
+    "column_profile": COLUMN_PROFILE,
     "curated_upsert_latest_version": CURATED_UPSERT_LATEST_VERSION,
     "streaming_notification_dedup": STREAMING_NOTIFICATION_DEDUP,
     "streaming_hourly_uploads": STREAMING_HOURLY_UPLOADS,
