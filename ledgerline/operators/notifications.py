@@ -13,27 +13,51 @@ c = F.col
 CREATED = "object_created"
 
 
+def _first_copy_order() -> F.Column:
+    """Order of a notification's copies: first delivered first (then by
+    content, so a reused id resolves the same way every time)."""
+    return F.struct("delivered_at", "event_time", "object.key")
+
+
 def distinct_notifications(events: DataFrame) -> DataFrame:
     """One row per notification id with its first delivery time and the
-    number of times it was delivered (verbatim copies included)."""
+    number of times it was delivered (verbatim copies included). The
+    notification's fields are those of its first-delivered copy."""
+    first = F.min_by(
+        F.struct(
+            "event_name",
+            "event_time",
+            "bucket",
+            c("object.key").alias("key"),
+            c("object.size").alias("size"),
+            c("object.etag").alias("etag"),
+        ),
+        _first_copy_order(),
+    )
     return events.groupBy("notification_id").agg(
-        F.min("event_name").alias("event_name"),
-        F.min("event_time").alias("event_time"),
-        F.min("bucket").alias("bucket"),
-        F.min("object.key").alias("key"),
-        F.min("object.size").alias("size"),
-        F.min("object.etag").alias("etag"),
+        first.alias("n"),
         F.min("delivered_at").alias("first_delivered_at"),
         F.count(F.lit(1)).alias("deliveries"),
+    ).select(
+        "notification_id",
+        "n.event_name",
+        "n.event_time",
+        "n.bucket",
+        "n.key",
+        "n.size",
+        "n.etag",
+        "first_delivered_at",
+        "deliveries",
     )
 
 
 def created_notifications(events: DataFrame) -> DataFrame:
-    """Distinct creation notifications: id, bucket, key and event time."""
+    """Distinct creation notifications: id, bucket, key and event time. An id
+    reused for a different object yields one row per object it names."""
     return (
         events.where(c("event_name") == CREATED)
         .select("notification_id", "bucket", c("object.key").alias("key"), "event_time")
-        .dropDuplicates(["notification_id"])
+        .distinct()
     )
 
 
@@ -73,7 +97,7 @@ def notification_delivery_lag(events: DataFrame, late_seconds: int = 3600) -> Da
     first delivery in seconds, how many were over ``late_seconds`` late and
     how many were delivered more than once."""
     per = events.groupBy("notification_id").agg(
-        F.min("event_time").alias("event_time"),
+        F.min_by("event_time", _first_copy_order()).alias("event_time"),
         F.min("delivered_at").alias("first_delivered_at"),
         F.count(F.lit(1)).alias("deliveries"),
     )

@@ -335,16 +335,20 @@ WHERE r.bad_line IS NOT NULL
 GROUP BY r.object_id, v.object_key, v.reason"""
 )
 
-DISTINCT_NOTIFICATIONS = """
-SELECT notification_id, min(event_name) AS event_name, (min(event_time) AT TIME ZONE 'UTC') AS event_time,
-       min(bucket) AS bucket, min(object.key) AS key, min(object.size) AS size, min(object.etag) AS etag,
+_FIRST_COPY = "(delivered_at, event_time, object.key)"
+
+DISTINCT_NOTIFICATIONS = f"""
+SELECT notification_id, arg_min(event_name, {_FIRST_COPY}) AS event_name,
+       (arg_min(event_time, {_FIRST_COPY}) AT TIME ZONE 'UTC') AS event_time,
+       arg_min(bucket, {_FIRST_COPY}) AS bucket, arg_min(object.key, {_FIRST_COPY}) AS key,
+       arg_min(object.size, {_FIRST_COPY}) AS size, arg_min(object.etag, {_FIRST_COPY}) AS etag,
        (min(delivered_at) AT TIME ZONE 'UTC') AS first_delivered_at, count(*) AS deliveries
 FROM upload_events GROUP BY notification_id"""
 
 NOTIFICATION_OBJECT_MATCH = """
 WITH n AS (
-  SELECT notification_id, min(bucket) AS bucket, min(object.key) AS key, min(event_time) AS event_time
-  FROM upload_events WHERE event_name = 'object_created' GROUP BY notification_id
+  SELECT DISTINCT notification_id, bucket, object.key AS key, event_time
+  FROM upload_events WHERE event_name = 'object_created'
 )
 SELECT n.notification_id, o.object_id,
        CASE WHEN n.notification_id IS NOT NULL AND o.object_id IS NOT NULL THEN 'matched'
@@ -352,10 +356,10 @@ SELECT n.notification_id, o.object_id,
 FROM n FULL OUTER JOIN landing_objects o
   ON n.bucket = o.bucket AND n.key = o.object_key AND n.event_time = o.uploaded_at"""
 
-NOTIFICATION_DELIVERY_LAG = """
+NOTIFICATION_DELIVERY_LAG = f"""
 WITH n AS (
-  SELECT notification_id, min(event_time) AS event_time, count(*) AS deliveries,
-         (epoch_us(min(delivered_at)) - epoch_us(min(event_time))) / 1e6 AS lag
+  SELECT notification_id, arg_min(event_time, {_FIRST_COPY}) AS event_time, count(*) AS deliveries,
+         (epoch_us(min(delivered_at)) - epoch_us(arg_min(event_time, {_FIRST_COPY}))) / 1e6 AS lag
   FROM upload_events GROUP BY notification_id
 )
 SELECT (event_time AT TIME ZONE 'UTC')::DATE AS day, count(*) AS notifications,
@@ -544,11 +548,11 @@ SELECT notification_id, arg_min(event_name, file_row_number) AS event_name,
 FROM upload_events_ordered GROUP BY notification_id"""
 
 STREAMING_HOURLY_UPLOADS = """
-SELECT (date_trunc('hour', event_time) AT TIME ZONE 'UTC') AS window_start, count(*) AS uploads,
+SELECT (date_trunc('hour', event_time) AT TIME ZONE 'UTC') AS window_start,
+       count(DISTINCT notification_id) AS uploads,
        sum(size)::BIGINT AS bytes
-FROM (SELECT notification_id, min(event_time) AS event_time, min(object.size) AS size,
-             min(delivered_at) AS first_delivered_at
-      FROM upload_events WHERE event_name = 'object_created' GROUP BY notification_id)
+FROM (SELECT notification_id, event_time, min(object.size) AS size, min(delivered_at) AS first_delivered_at
+      FROM upload_events WHERE event_name = 'object_created' GROUP BY notification_id, event_time)
 WHERE first_delivered_at <= event_time + INTERVAL 24 HOUR
 GROUP BY 1"""
 
