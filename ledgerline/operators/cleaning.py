@@ -80,6 +80,28 @@ def quality_report(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return grouped.agg(*counters).select(*by, *[c for c, _ in REPORT_COUNTERS])
 
 
+# Most new rows broadcast to every task when looking them up in a zone.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def rows_not_in(new: DataFrame, zone: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Rows of ``new`` that are not already in ``zone`` (all ``fields`` equal,
+    NULLs equal).
+
+    ``new`` should be materialized: it is counted first. When it has at most
+    ``BROADCAST_ROW_LIMIT`` rows it is broadcast and the zone streams past it
+    in a map-side semi-join, so the zone is scanned but never shuffled; a
+    larger batch falls back to a shuffled anti-join.
+    """
+    keys = new.select(*fields).distinct()
+    if new.count() <= BROADCAST_ROW_LIMIT:
+        keys = F.broadcast(keys)
+    match = reduce(lambda a, b: a & b, [zone[f].eqNullSafe(keys[f]) for f in fields])
+    present = zone.select(*fields).join(keys, match, "left_semi")
+    back = reduce(lambda a, b: a & b, [new[f].eqNullSafe(present[f]) for f in fields])
+    return new.join(present, back, "left_anti")
+
+
 def quarantine(tagged: DataFrame) -> DataFrame:
     """Every removed row with its reason: extra copies as ``duplicate`` and
     each failing distinct row under its first failing rule."""

@@ -15,7 +15,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.cleaning import FIELDS, clean_rows, quality_report, quarantine, tag_rows
+from ledgerline.operators.cleaning import FIELDS, clean_rows, quality_report, quarantine, rows_not_in, tag_rows
 from ledgerline.operators.enrichment import enrich
 from ledgerline.operators.intake import admit_rows, validate_objects
 from ledgerline.operators.summary import monthly_summary, sort_summary
@@ -145,9 +145,9 @@ def incremental_clean(
     (and before ``until`` when given, which then becomes the bookmark) and merge their clean rows into the
     processed zone, each distinct row once.
 
-    New clean rows are anti-joined (NULL-safe, all twelve fields) against
-    the zone before they are appended, so a row already present, or a run
-    repeated after a failure, adds nothing. The quality report of the new
+    New clean rows already in the zone (all twelve fields equal, NULL-safe)
+    are dropped before the rest is appended, so a row present on both sides
+    of the bookmark, or a run repeated after a failure, adds nothing. The quality report of the new
     objects goes to its own folder per run. The bookmark then moves to just
     after the newest upload processed.
     """
@@ -168,11 +168,7 @@ def incremental_clean(
         write_parquet(new_clean, zones.processed)
     else:
         existing = spark.read.schema(ORDER_FIELDS).parquet(zones.processed)
-        cond = None
-        for f in FIELDS:
-            term = new_clean[f].eqNullSafe(existing[f])
-            cond = term if cond is None else cond & term
-        fresh = materialize(new_clean.join(existing, cond, "left_anti"))
+        fresh = materialize(rows_not_in(materialize(new_clean), existing))
         fresh.write.mode("append").option("compression", "snappy").parquet(zones.processed)
     write_report(quality_report(tagged), f"{zones.report}/run={stamp}")
     if until is not None:

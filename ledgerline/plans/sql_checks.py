@@ -613,6 +613,7 @@ STATEMENTS: dict[str, str] = {
     "admit_accepted_objects": ADMIT_ACCEPTED_OBJECTS,
     "clean_orders": CLEAN_ORDERS,
     "data_quality_report": DATA_QUALITY_REPORT,
+    "overall_quality_report": DATA_QUALITY_REPORT,
     "enrich_orders": ENRICH_ORDERS,
     "monthly_sales_summary": MONTHLY_SALES_SUMMARY,
     "landing_to_summary": MONTHLY_SALES_SUMMARY,

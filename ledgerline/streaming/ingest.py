@@ -20,11 +20,12 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from ledgerline.functions.dates import parse_order_date
-from ledgerline.operators.cleaning import FIELDS, clean_rows, quality_report, tag_rows
+from ledgerline.operators.cleaning import clean_rows, quality_report, rows_not_in, tag_rows
 from ledgerline.operators.enrichment import enrich
 from ledgerline.operators.intake import ACCEPTED, admit_rows, validate_objects
 from ledgerline.operators.notifications import CREATED
 from ledgerline.operators.summary import monthly_summary
+from ledgerline.plans.workspace import materialize
 from ledgerline.schema import CURATED, REPORT_COUNTERS, SUMMARY
 from ledgerline.sources.tables import stream_upload_events
 
@@ -263,11 +264,7 @@ def ingest_batch(
     fresh = clean_rows(tag_rows(raw))
     earlier = read_earlier(spark, sinks.processed, batch_id)
     if earlier is not None:
-        match = None
-        for f in FIELDS:
-            term = fresh[f].eqNullSafe(earlier[f])
-            match = term if match is None else match & term
-        fresh = fresh.join(earlier, match, "left_anti")
+        fresh = rows_not_in(materialize(fresh), earlier)
     write_batch(fresh, sinks.processed, batch_id)
     fresh = spark.read.parquet(f"{sinks.processed}/batch_id={batch_id}").drop("batch_id")
 
