@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted run (quotes doubled inside) or plain text up
-# to the next comma, each preceded by the start of the record or a comma.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One CSV field with the comma before it: a double-quoted run (quotes
+# doubled inside) or plain text up to the next comma. Records are matched
+# with a comma put in front, so every match consumes its own separator and
+# empty fields (leading, repeated or trailing commas) are kept.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
 
 
 def is_utf8(b: Column) -> Column:
@@ -24,7 +26,7 @@ def strip_bom_and_cr(text: Column) -> Column:
 def csv_fields(text: Column) -> Column:
     """Split one CSV record into its fields: comma separated, double-quote
     quoting with doubled quotes as escapes, spaces kept as written."""
-    raw = F.regexp_extract_all(text, F.lit(_CSV_FIELD), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_CSV_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(

@@ -79,8 +79,8 @@ hdr AS (
 names AS (
   SELECT *, list_filter({_REQUIRED}, lambda x: NOT list_contains(list_transform(
       regexp_extract_all(
-        regexp_replace(regexp_replace(coalesce(htext, ''), '^\x{{FEFF}}', ''), '\r$', ''),
-        '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+        ',' || regexp_replace(regexp_replace(coalesce(htext, ''), '^\x{{FEFF}}', ''), '\r$', ''),
+        ',("(?:[^"]|"")*"|[^,]*)', 1),
       lambda f: CASE WHEN length(f) >= 2 AND f[1] = '"' AND f[-1] = '"'
                 THEN replace(f[2:-2], '""', '"') ELSE f END), x)) AS missing
   FROM hdr

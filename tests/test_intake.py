@@ -84,3 +84,20 @@ def test_admit_keeps_rows_of_accepted_objects_only(spark):
     admitted = admit_rows(rd, validate_objects(lo, rd)).collect()
     assert sorted(r.object_id for r in admitted) == [1, 1, 2]
     assert {r.raw_key for r in admitted} == {"raw/x.csv"}
+
+
+def test_csv_fields_keep_empty_and_quoted_fields(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.text import csv_fields
+
+    cases = {
+        ",a,,b,": ["", "a", "", "b", ""],
+        '"x, y",z': ["x, y", "z"],
+        '"say ""hi""",2': ['say "hi"', "2"],
+        "": [""],
+        " a , b": [" a ", " b"],
+    }
+    df = spark.createDataFrame([(k,) for k in cases], "t string")
+    got = {r.t: r.f for r in df.select("t", csv_fields(F.col("t")).alias("f")).collect()}
+    assert got == cases
