@@ -250,17 +250,34 @@ def revenue_mismatch_rows(curated: DataFrame, tolerance: str = "0.01") -> DataFr
     )
 
 
+ORDER_LEVEL_FIELDS: tuple[tuple[str, str], ...] = (
+    ("customer_id", "customers"),
+    ("order_date", "dates"),
+    ("region", "regions"),
+    ("payment_method", "payment_methods"),
+)
+
+
 def conflicting_order_lines(clean: DataFrame) -> DataFrame:
     """Orders whose lines disagree on customer, date, region or payment
-    method, with the number of distinct values of each."""
+    method, with the number of distinct values of each.
+
+    A plain min/max aggregation finds the orders in conflict (a field has
+    more than one value exactly when its minimum and maximum differ); the
+    exact distinct counts are then taken over those orders' lines only,
+    instead of expanding every line once per field.
+    """
     per = clean.groupBy("order_id").agg(
+        *[F.min(f).alias(f"_min_{f}") for f, _ in ORDER_LEVEL_FIELDS],
+        *[F.max(f).alias(f"_max_{f}") for f, _ in ORDER_LEVEL_FIELDS],
+    )
+    differs = [c(f"_min_{f}") != c(f"_max_{f}") for f, _ in ORDER_LEVEL_FIELDS]
+    conflicted = per.where(differs[0] | differs[1] | differs[2] | differs[3]).select("order_id")
+    lines = clean.join(conflicted, "order_id", "left_semi")
+    return lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(c("customer_id")).alias("customers"),
-        F.count_distinct(c("order_date")).alias("dates"),
-        F.count_distinct(c("region")).alias("regions"),
-        F.count_distinct(c("payment_method")).alias("payment_methods"),
+        *[F.count_distinct(c(f)).alias(name) for f, name in ORDER_LEVEL_FIELDS],
     )
-    return per.where((c("customers") > 1) | (c("dates") > 1) | (c("regions") > 1) | (c("payment_methods") > 1))
 
 
 def nearest_rank_percentile(df: DataFrame, group: str, value: str, pct: int) -> DataFrame:
