@@ -62,8 +62,14 @@ def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The eleven sales measures per region, category and month."""
-    return monthly_summary(from_tables(spark, folder).curated)
+    """Clean, enrich into the partitioned curated zone, then summarise that
+    zone (read with its declared schema and partitions) into the sorted
+    summary zone; return the written summary."""
+    p = from_tables(spark, folder)
+    zones = Zones(new_run_folder(spark, "summary"))
+    jobs.clean_job(p.raw, zones, keep_quarantine=False)
+    jobs.enrich_job(spark, zones)
+    return jobs.summary_job(spark, zones)
 
 
 def landing_to_summary(spark: SparkSession, folder: str) -> DataFrame:
