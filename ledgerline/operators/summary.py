@@ -55,6 +55,7 @@ def top_summary(summary: DataFrame, n: int = 20) -> DataFrame:
     return numbered.select("position", *summary.columns)
 
 
-def preview(df: DataFrame, n: int = 10) -> DataFrame:
-    """Any ``n`` rows, for a quick look; the scan stops once it has them."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 10, columns: Sequence[str] | None = None) -> DataFrame:
+    """Any ``n`` rows, optionally of chosen columns, for a quick look; the
+    scan stops once it has them."""
+    return (df.select(*columns) if columns else df).limit(n)

@@ -36,18 +36,26 @@ CURATED_TABLE = "curated_orders"
 SUMMARY_TABLE = "sales_summary"
 
 
-def validate_job(objects: DataFrame, rows: DataFrame, zones: Zones) -> DataFrame:
+def validate_job(
+    objects: DataFrame, rows: DataFrame, zones: Zones, counts: dict[str, int] | None = None
+) -> DataFrame:
     """Write the verdict of every landing object; returns the written table."""
     spark = objects.sparkSession
-    write_parquet(validate_objects(objects, rows), zones.verdicts)
+    n = write_parquet(validate_objects(objects, rows), zones.verdicts)
+    if counts is not None:
+        counts["verdicts"] = n
     return spark.read.parquet(zones.verdicts)
 
 
-def admit_job(rows: DataFrame, verdicts: DataFrame, zones: Zones) -> DataFrame:
+def admit_job(
+    rows: DataFrame, verdicts: DataFrame, zones: Zones, counts: dict[str, int] | None = None
+) -> DataFrame:
     """Write the rows of accepted objects to the raw zone with their object
     id and raw-zone name as lineage; returns the written zone."""
     spark = rows.sparkSession
-    write_parquet(admit_rows(rows, verdicts), zones.raw)
+    n = write_parquet(admit_rows(rows, verdicts), zones.raw)
+    if counts is not None:
+        counts["raw"] = n
     return spark.read.parquet(zones.raw)
 
 
@@ -55,6 +63,7 @@ def admit_job(rows: DataFrame, verdicts: DataFrame, zones: Zones) -> DataFrame:
 class CleanResult:
     processed: DataFrame
     report: DataFrame
+    rows_written: int
 
 
 def clean_job(raw: DataFrame, zones: Zones, keep_quarantine: bool = True) -> CleanResult:
@@ -66,18 +75,22 @@ def clean_job(raw: DataFrame, zones: Zones, keep_quarantine: bool = True) -> Cle
     """
     spark = raw.sparkSession
     tagged = materialize(tag_rows(raw))
-    write_parquet(clean_rows(tagged), zones.processed)
+    written = write_parquet(clean_rows(tagged), zones.processed)
     if keep_quarantine:
         write_parquet(quarantine(tagged), zones.quarantine)
     write_report(quality_report(tagged), zones.report)
-    return CleanResult(spark.read.schema(ORDER_FIELDS).parquet(zones.processed), read_report(spark, zones.report))
+    return CleanResult(
+        spark.read.schema(ORDER_FIELDS).parquet(zones.processed), read_report(spark, zones.report), written
+    )
 
 
-def enrich_job(spark: SparkSession, zones: Zones) -> DataFrame:
+def enrich_job(spark: SparkSession, zones: Zones, counts: dict[str, int] | None = None) -> DataFrame:
     """Derive the curated columns for every processed row and replace the
     curated zone, partitioned by year and month."""
     processed = spark.read.schema(ORDER_FIELDS).parquet(zones.processed)
-    write_partitioned(enrich(processed), zones.curated)
+    n = write_partitioned(enrich(processed), zones.curated)
+    if counts is not None:
+        counts["curated"] = n
     return read_curated(spark, zones.curated)
 
 
@@ -86,26 +99,38 @@ def register_job(spark: SparkSession, zones: Zones, name: str = CURATED_TABLE) -
     return register_table(spark, name, zones.curated)
 
 
-def summary_job(spark: SparkSession, zones: Zones) -> DataFrame:
+def summary_job(spark: SparkSession, zones: Zones, counts: dict[str, int] | None = None) -> DataFrame:
     """Summarise the curated zone and replace the summary zone, sorted in
     published order."""
     summary = sort_summary(monthly_summary(read_curated(spark, zones.curated)))
-    write_parquet(summary, zones.summary)
+    n = write_parquet(summary, zones.summary)
+    if counts is not None:
+        counts["summary"] = n
     return read_summary(spark, zones.summary)
 
 
 def run_pipeline(
-    objects: DataFrame, rows: DataFrame, zones: Zones, table: str = CURATED_TABLE
+    objects: DataFrame,
+    rows: DataFrame,
+    zones: Zones,
+    table: str = CURATED_TABLE,
+    counts: dict[str, int] | None = None,
 ) -> DataFrame:
     """Landing objects to the monthly summary: verdicts, raw zone, processed
-    zone and report, curated zone, catalog table, summary zone, in order."""
+    zone and report, curated zone, catalog table, summary zone, in order.
+
+    When ``counts`` is given it receives the rows each stage wrote
+    (verdicts, raw, processed, curated, summary), gathered by the writes.
+    """
     spark = objects.sparkSession
-    verdicts = validate_job(objects, rows, zones)
-    raw = admit_job(rows, verdicts, zones)
-    clean_job(raw.select(*FIELDS, "object_id"), zones)
-    enrich_job(spark, zones)
+    verdicts = validate_job(objects, rows, zones, counts)
+    raw = admit_job(rows, verdicts, zones, counts)
+    cleaned = clean_job(raw.select(*FIELDS, "object_id"), zones)
+    if counts is not None:
+        counts["processed"] = cleaned.rows_written
+    enrich_job(spark, zones, counts)
     register_job(spark, zones, table)
-    return summary_job(spark, zones)
+    return summary_job(spark, zones, counts)
 
 
 # ---------------------------------------------------------------- bookmarks

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.schema import CURATED, REPORT_COUNTERS, SUMMARY
@@ -58,18 +58,28 @@ class Zones:
         return self._p("bookmarks")
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace a zone with Snappy Parquet."""
+def counted(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
+    """``df`` with a row count attached: the count is gathered by whatever
+    action runs ``df`` (a write, say), so counting costs no extra pass."""
+    obs = Observation(name)
+    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+
+
+def write_parquet(df: DataFrame, path: str) -> int:
+    """Replace a zone with Snappy Parquet; returns the number of rows written."""
+    df, obs = counted(df, "written")
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    return int(obs.get["rows"])
 
 
-def write_partitioned(df: DataFrame, path: str, by: tuple[str, ...] = ("year", "month")) -> None:
+def write_partitioned(df: DataFrame, path: str, by: tuple[str, ...] = ("year", "month")) -> int:
     """Replace a zone with Parquet partitioned by ``by``.
 
     Rows are rebalanced on the partition columns first, so each partition is
     written by a few tasks rather than every task, and AQE splits a large
     partition (such as the one of unparsed dates) across several files.
     """
+    df, obs = counted(df, "written")
     (
         rebalanced(df, *by)
         .write.mode("overwrite")
@@ -77,6 +87,7 @@ def write_partitioned(df: DataFrame, path: str, by: tuple[str, ...] = ("year", "
         .partitionBy(*by)
         .parquet(path)
     )
+    return int(obs.get["rows"])
 
 
 def rebalanced(df: DataFrame, *cols: str) -> DataFrame:

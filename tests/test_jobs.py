@@ -20,8 +20,12 @@ def test_pipeline_writes_every_zone(spark, sf0001):
     root = tempfile.mkdtemp(prefix="zones-")
     zones = Zones(root)
     lo, rows = read_landing_objects(spark, sf0001), read_order_rows(spark, sf0001)
-    summary = jobs.run_pipeline(lo, rows, zones)
+    counts: dict[str, int] = {}
+    summary = jobs.run_pipeline(lo, rows, zones, counts=counts)
     first = summary.collect()
+    assert counts["summary"] == len(first)
+    assert counts["processed"] == counts["curated"] == from_tables(spark, sf0001).clean.count()
+    assert counts["verdicts"] == lo.count()
 
     for zone in (zones.verdicts, zones.raw, zones.processed, zones.quarantine, zones.curated, zones.summary):
         assert glob.glob(f"{zone}/**/*.snappy.parquet", recursive=True), zone
