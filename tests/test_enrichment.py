@@ -9,9 +9,9 @@ import pytest
 from ledgerline.operators.enrichment import enrich
 from tests.helpers import fields_df, order
 
-# Ten curated rows as printed by a published run of the original pipeline:
-# inputs (order id, date text, quantity, price, discount, days, revenue)
-# and the expected gross, discount amount, net, tax, final, margin and band.
+# Ten worked examples: inputs (order id, date text, quantity, price,
+# discount, days, revenue) and the expected gross, discount amount, net,
+# tax, final amount, margin, band and parsed date.
 GOLDEN = [
     (10001, "01-01-2022", 7, 373.65, 0.28, 10, 1883.2, 2615.55, 732.35, 1883.2, 338.98, 2222.18, 72.0, "Slow", None),
     (10003, "01-03-2022", 3, 311.28, 0.31, 6, 644.35, 933.84, 289.49, 644.35, 115.98, 760.33, 69.0, "Slow", None),
