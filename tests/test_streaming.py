@@ -77,3 +77,28 @@ def test_object_ingest_restart_matches_batch(spark, sf001, event_parts):
     assert_same_rows(got.collect(), expected.select(*got.columns).collect())
     quality = ingest.read_object_quality(spark, sinks)
     assert quality.count() == quality.select("object_id").distinct().count()
+
+
+def test_hourly_uploads_restart_matches_brute_force(spark, event_parts):
+    import pandas as pd
+
+    folder = feed(event_parts, 2)
+    run = tempfile.mkdtemp(prefix="hourly-")
+    ingest.start_hourly_uploads(spark, folder, f"{run}/sink", f"{run}/ck").awaitTermination()
+    add(folder, event_parts, 2)
+    ingest.start_hourly_uploads(spark, folder, f"{run}/sink", f"{run}/ck").awaitTermination()
+    emitted = spark.read.parquet(f"{run}/sink").select("window_start", "uploads", "bytes")
+    got = emitted.unionByName(ingest.pending_hourly_windows(spark, f"{run}/ck")).collect()
+    assert len(got) == len({r.window_start for r in got})
+
+    events = pd.concat([pq.read_table(p).to_pandas() for p in event_parts], ignore_index=True)
+    events = events[events["event_name"] == "object_created"].copy()
+    events["size"] = events["object"].map(lambda o: o["size"])
+    per = events.groupby(["notification_id", "event_time"], as_index=False).agg(
+        first=("delivered_at", "min"), size=("size", "min")
+    )
+    per = per[per["first"] <= per["event_time"] + pd.Timedelta(hours=24)]
+    per["window_start"] = per["event_time"].dt.floor("h").dt.tz_convert("UTC").dt.tz_localize(None)
+    expected = per.groupby("window_start").agg(uploads=("notification_id", "nunique"), bytes=("size", "sum"))
+    rows = [(ts.to_pydatetime(), int(r.uploads), int(r.bytes)) for ts, r in expected.iterrows()]
+    assert_same_rows(got, rows)
