@@ -41,16 +41,16 @@ def admit_accepted_objects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the cleaning job (processed zone, quarantine, report) and return
-    the processed rows."""
+    """Run the cleaning job (processed zone, then the report) and return the
+    processed rows."""
     p = from_tables(spark, folder)
-    return jobs.clean_job(p.raw, Zones(new_run_folder(spark, "clean"))).processed
+    return jobs.clean_job(p.raw, Zones(new_run_folder(spark, "clean")), keep_quarantine=False).processed
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the cleaning job and return the report it wrote, read back."""
     p = from_tables(spark, folder)
-    return jobs.clean_job(p.raw, Zones(new_run_folder(spark, "report"))).report
+    return jobs.clean_job(p.raw, Zones(new_run_folder(spark, "report")), keep_quarantine=False).report
 
 
 def enrich_orders(spark: SparkSession, folder: str) -> DataFrame:

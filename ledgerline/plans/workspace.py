@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -37,6 +38,15 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the reliable checkpoint folder and cut its
     lineage, so several outputs can be derived without recomputing it and a
-    lost executor does not replay the whole plan."""
+    lost executor does not replay the whole plan.
+
+    The rows are persisted while the checkpoint is written (writing a
+    checkpoint runs a second job over its input, which would otherwise
+    recompute it) and released once the checkpoint holds them.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()
