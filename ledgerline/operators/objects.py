@@ -152,6 +152,19 @@ def quality_report_by_object(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
     )
 
 
+def quality_report_by_source_system(raw: DataFrame, verdicts: DataFrame, objects: DataFrame) -> DataFrame:
+    """The per-object quality counters summed per exporter (``source_system``,
+    NULL when unknown), with the number of accepted objects, so exporters
+    that send duplicate or broken rows stand out."""
+    per_object = quality_report_by_object(raw, verdicts)
+    counters = [name for name, _ in REPORT_COUNTERS]
+    return (
+        per_object.join(objects.select("object_id", "source_system"), "object_id")
+        .groupBy("source_system")
+        .agg(F.count(F.lit(1)).alias("objects"), *[F.sum(n).cast("long").alias(n) for n in counters])
+    )
+
+
 def unparsed_dates_by_object(raw: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per accepted object: clean rows (deduplicated within the object) and
     how many of them have an order date that does not parse."""

@@ -158,6 +158,12 @@ def quality_report_by_object(spark: SparkSession, folder: str) -> DataFrame:
     return objects.quality_report_by_object(p.raw, p.verdicts)
 
 
+def quality_report_by_source_system(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counters per exporter, over accepted objects."""
+    p = from_tables(spark, folder)
+    return objects.quality_report_by_source_system(p.raw, p.verdicts, p.objects)
+
+
 def unparsed_dates_by_object(spark: SparkSession, folder: str) -> DataFrame:
     p = from_tables(spark, folder)
     return objects.unparsed_dates_by_object(p.raw, p.verdicts)

@@ -241,6 +241,18 @@ GROUP BY v.object_id, v.object_key""",
 )""",
 )
 
+QUALITY_REPORT_BY_SOURCE_SYSTEM = f"""
+SELECT o.source_system, count(*) AS objects,
+       sum(rows_read)::BIGINT AS rows_read, sum(duplicate_rows_removed)::BIGINT AS duplicate_rows_removed,
+       sum(null_rows_removed)::BIGINT AS null_rows_removed,
+       sum(invalid_quantity_removed)::BIGINT AS invalid_quantity_removed,
+       sum(invalid_revenue_removed)::BIGINT AS invalid_revenue_removed,
+       sum(invalid_unit_price_removed)::BIGINT AS invalid_unit_price_removed,
+       sum(invalid_rating_removed)::BIGINT AS invalid_rating_removed,
+       sum(rows_written)::BIGINT AS rows_written
+FROM ({QUALITY_REPORT_BY_OBJECT}) q JOIN landing_objects o USING (object_id)
+GROUP BY o.source_system"""
+
 UNPARSED_DATES_BY_OBJECT = _with(
     f"""
 SELECT t.object_id, v.object_key, count(*) AS rows,
@@ -624,6 +636,7 @@ STATEMENTS: dict[str, str] = {
     "rejected_rows_quarantine": REJECTED_ROWS_QUARANTINE,
     "rule_violation_counts": RULE_VIOLATION_COUNTS,
     "quality_report_by_object": QUALITY_REPORT_BY_OBJECT,
+    "quality_report_by_source_system": QUALITY_REPORT_BY_SOURCE_SYSTEM,
     "unparsed_dates_by_object": UNPARSED_DATES_BY_OBJECT,
     "late_rows_by_object": LATE_ROWS_BY_OBJECT,
     "conflicting_order_lines": CONFLICTING_ORDER_LINES,
