@@ -68,16 +68,21 @@ def quality_report(tagged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     each distinct row is charged to its first failing rule; the rest are
     written. rows_read always equals the sum of the other seven.
     """
+    grouped = tagged.groupBy(*by) if by else tagged.groupBy()
+    return grouped.agg(*report_counters()).select(*by, *[c for c, _ in REPORT_COUNTERS])
+
+
+def report_counters() -> list[Column]:
+    """The eight counters as aggregate expressions over tagged rows, usable
+    in an aggregation or as metrics observed while the rows are written."""
     copies = F.coalesce(F.sum("copies"), F.lit(0)).cast("long")
     failure = F.col("failure")
-    counters = [
+    return [
         copies.alias("rows_read"),
         (copies - F.count(F.lit(1))).alias("duplicate_rows_removed"),
         *[F.count_if(failure == rule).alias(name) for rule, (name, _) in zip(RULES, REPORT_COUNTERS[2:7])],
         F.count_if(failure.isNull()).alias("rows_written"),
     ]
-    grouped = tagged.groupBy(*by) if by else tagged.groupBy()
-    return grouped.agg(*counters).select(*by, *[c for c, _ in REPORT_COUNTERS])
 
 
 # Most new rows broadcast to every task when looking them up in a zone.

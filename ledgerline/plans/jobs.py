@@ -12,15 +12,23 @@ import json
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators.cleaning import FIELDS, clean_rows, quality_report, quarantine, rows_not_in, tag_rows
+from ledgerline.operators.cleaning import (
+    FIELDS,
+    clean_rows,
+    quality_report,
+    quarantine,
+    report_counters,
+    rows_not_in,
+    tag_rows,
+)
 from ledgerline.operators.enrichment import enrich
 from ledgerline.operators.intake import admit_rows, validate_objects
 from ledgerline.operators.summary import monthly_summary, sort_summary
 from ledgerline.plans.workspace import materialize
-from ledgerline.schema import ORDER_FIELDS
+from ledgerline.schema import ORDER_FIELDS, REPORT_COUNTERS
 from ledgerline.sources.zones import (
     Zones,
     read_curated,
@@ -70,15 +78,29 @@ def clean_job(raw: DataFrame, zones: Zones, keep_quarantine: bool = True) -> Cle
     """Deduplicate and filter raw rows into the processed zone, keep removed
     rows in the quarantine, and write the quality report last.
 
-    The distinct-row table is computed once (one shuffle of the raw rows)
-    and checkpointed; processed rows, quarantine and report all read it.
+    With the quarantine, the distinct-row table is computed once (one
+    shuffle of the raw rows) and checkpointed; processed rows, quarantine
+    and report all read it. Without it, the report's counters are observed
+    while the processed rows are written, so the data is passed once.
     """
     spark = raw.sparkSession
-    tagged = materialize(tag_rows(raw))
-    written = write_parquet(clean_rows(tagged), zones.processed)
     if keep_quarantine:
+        tagged = materialize(tag_rows(raw))
+        written = write_parquet(clean_rows(tagged), zones.processed)
         write_parquet(quarantine(tagged), zones.quarantine)
-    write_report(quality_report(tagged), zones.report)
+        report = quality_report(tagged)
+    else:
+        # One pass: the counters are observed on the distinct rows as they
+        # flow into the processed write, before the clean-row filter.
+        obs = Observation("quality")
+        observed = tag_rows(raw).observe(obs, *report_counters())
+        written = write_parquet(clean_rows(observed), zones.processed)
+        values = obs.get
+        report = spark.createDataFrame(
+            [tuple(int(values[name]) for name, _ in REPORT_COUNTERS)],
+            ", ".join(f"{name} bigint" for name, _ in REPORT_COUNTERS),
+        )
+    write_report(report, zones.report)
     return CleanResult(
         spark.read.schema(ORDER_FIELDS).parquet(zones.processed), read_report(spark, zones.report), written
     )
