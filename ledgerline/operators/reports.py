@@ -296,10 +296,10 @@ def nearest_rank_percentile(df: DataFrame, group: str, value: str, pct: int) ->
         F.sum("_n").over(w.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_cum"),
         F.sum("_n").over(w).alias("_total"),
     )
-    # ceil(pct * total / 100) in integer arithmetic
-    needed = (c("_total") * pct + 99) / 100
+    # ceil(pct * total / 100), in exact integer arithmetic
+    needed = F.expr(f"(_total * {int(pct)} + 99) div 100")
     return (
-        ranked.where(c("_cum") >= F.floor(needed))
+        ranked.where(c("_cum") >= needed)
         .groupBy(group)
         .agg(F.min(value).alias(f"p{pct}"))
     )
