@@ -101,3 +101,28 @@ def test_csv_fields_keep_empty_and_quoted_fields(spark):
     df = spark.createDataFrame([(k,) for k in cases], "t string")
     got = {r.t: r.f for r in df.select("t", csv_fields(F.col("t")).alias("f")).collect()}
     assert got == cases
+
+
+def test_csv_fields_round_trip_random_records(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.text import csv_fields
+
+    rng = random.Random(11)
+    alphabet = ["a", "b", "Z", " ", ",", '"', "é", "1", "_"]
+
+    def encode(field):
+        if any(ch in field for ch in ',"') or (field.startswith(" ") and rng.random() < 0.5):
+            return '"' + field.replace('"', '""') + '"'
+        return field
+
+    records = []
+    for _ in range(300):
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(rng.randint(1, 8))]
+        records.append((",".join(encode(f) for f in fields), fields))
+    df = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(records)], "i int, t string")
+    got = {r.i: r.f for r in df.select("i", csv_fields(F.col("t")).alias("f")).collect()}
+    for i, (_, fields) in enumerate(records):
+        assert got[i] == fields, records[i]
