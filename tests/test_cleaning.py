@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.cleaning import clean_rows, quality_report, quarantine, rule_violation_counts, tag_rows
 from ledgerline.schema import REPORT_COUNTERS
-from tests.helpers import fields_df, order, order_df
+from tests.helpers import order, order_df
 
 
 def report(spark, rows):
