@@ -1,52 +1,61 @@
-"""Where jobs write intermediate tables when the caller names no folder.
+"""Where jobs write intermediate tables.
 
-Lineage is cut with reliable checkpoints or written tables in the shared
-folder the cluster names in ``spark.checkpoint.dir``. Only a local-mode
-session without that setting gets a private temporary folder; on a cluster
-the setting is required.
+Everything that must survive a lost executor is written as Parquet in a
+folder that all executors share: the one named in ``spark.checkpoint.dir``,
+or the warehouse folder where that setting is absent. Folders made here are
+removed when the Python process ends, or earlier by :func:`discard`.
 """
 
 from __future__ import annotations
 
-import tempfile
+import atexit
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+_made: dict[str, SparkSession] = {}
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set up from ``spark.checkpoint.dir``."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="ledgerline-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+
+def shared_root(spark: SparkSession) -> str:
+    """The folder for intermediate tables that driver and executors share."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get('spark.sql.warehouse.dir')}/_intermediate").rstrip("/")
 
 
 def new_run_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's zones, under the checkpoint folder."""
-    return f"{checkpoint_root(spark).rstrip('/')}/runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the reliable checkpoint folder and cut its
-    lineage, so several outputs can be derived without recomputing it and a
-    lost executor does not replay the whole plan.
-
-    The rows are persisted while the checkpoint is written (writing a
-    checkpoint runs a second job over its input, which would otherwise
-    recompute it) and released once the checkpoint holds them.
-    """
-    checkpoint_root(df.sparkSession)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return held.checkpoint(eager=True)
-    finally:
-        held.unpersist()
+    """A fresh folder for one run's tables."""
+    folder = f"{shared_root(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+    _made[folder] = spark
+    return folder
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Compute ``df`` once into a Parquet table of its own and return that
+    table, so that several outputs can be derived without recomputing it and
+    a lost executor does not replay the whole plan."""
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables returned by :func:`materialize` that nothing reads any more."""
+    for table in tables:
+        files = table.inputFiles()
+        for folder in [f for f in _made if files and f"{f.split(':', 1)[-1]}/" in files[0]]:
+            _remove(folder)
+
+
+def _remove(folder: str) -> None:
+    spark = _made.pop(folder)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+@atexit.register
+def _remove_all() -> None:
+    for folder in list(_made):
+        try:
+            _remove(folder)
+        except Exception:  # the JVM has ended before Python: nothing can be removed any more
+            return
