@@ -1,21 +1,25 @@
 """Keep one of all lines that are nearly the same, across all documents.
 
-A line's character shingles are hashed; the two smallest hashes in each
-eighth of the hash range form a signature of eight bands. Lines that share a
-band are compared on their full shingle sets, links are joined by distributed
-union-find, and each component keeps its first line.
+A line's character shingles are hashed into sixteen bins, and the smallest
+hash of each bin is its signature. Lines that share a band, two bins side by
+side, and most of their signatures are compared on their full shingle sets;
+links are joined by distributed union-find, and each component keeps its first
+line.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
 from ledgerline.plans.workspace import materialize
 
-#: Characters per shingle; neighbours in a band's list that a line meets.
-WIDTH, NEAR = 5, 4
+#: Characters per shingle; bins of a signature; neighbours in a band's list
+#: that a line meets; bins in which two similar lines differ at most.
+WIDTH, BINS, NEAR, DIFFER = 5, 16, 8, 8
 BLANK = r"^[\x20\x09-\x0D]*$"
 
 
@@ -26,23 +30,34 @@ def _units(line: Column | str) -> Column:
     return F.encode(line, "UTF-16BE")
 
 
-def _hashes(units: Column) -> Column:
-    """Sorted hashes of the shingles of a line, repeats included; a shorter
-    line is one shingle."""
-    last = F.greatest(F.length(units) / 2 - WIDTH, F.lit(0)).cast("int")
-    return F.sort_array(
-        F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.substring(units, 2 * i + 1, F.lit(2 * WIDTH))))
-    )
+def _shingle(i: Column) -> Column:
+    """The hash of the shingle at position ``i`` of the column ``units``."""
+    return F.xxhash64(F.substring("units", 2 * i + 1, F.lit(2 * WIDTH)))
+
+
+def _last() -> Column:
+    """The last shingle's position; a shorter line is one shingle."""
+    return F.greatest(F.shiftright(F.length("units"), 1) - WIDTH, F.lit(0))
+
 
+def _signatures(lines: DataFrame) -> DataFrame:
+    """Each distinct line (node) with its copies, its number of shingles and
+    the smallest hash of each bin, m0 to m15, -1 for an empty one.
 
-def _bands(s: Column) -> Column:
-    """A key for each eighth of the hash range that has hashes, from its two
-    smallest. Repeats of the smallest are the same for equal sets of lines."""
-    begins = F.filter(
-        F.transform(s, lambda h, i: F.when((i == 0) | (F.shiftright(h, 61) != F.shiftright(s[F.greatest(i - 1, F.lit(0))], 61)), i)),
-        lambda i: i.isNotNull(),
+    Shingles are rows here, which Spark compiles, and are summed up before
+    the shuffle. Long lines skip hashes too large to be the smallest: about six
+    are left in a bin."""
+    coded = lines.select("node", _units("line").alias("units")).withColumn("last", _last())
+    each = coded.select("node", "units", "last", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("i"))
+    h = each.select("node", "last", "i", _shingle(F.col("i")).alias("h")).select(
+        "node", "last", "i", F.shiftrightunsigned("h", 60).alias("bin"), F.expr("shiftright(h, 29) & 2147483647").cast("int").alias("low")
     )
-    return F.transform(begins, lambda i: F.xxhash64(s[i], s[F.least(i + 1, F.size(s) - 1)]))
+    few = h.where((F.col("i") == 0) | (F.col("last") < 6 * BINS) | (F.col("low") * F.col("last").cast("long") < (6 * BINS) << 31))
+    smallest = [F.min(F.when(F.col("bin") == k, F.col("low"))).alias(f"m{k}") for k in range(BINS)]
+    found = few.groupBy("node").agg(
+        F.sum(F.when(F.col("i") == 0, 1).otherwise(0)).alias("copies"), (F.max("last") + 1).alias("n"), *smallest
+    )
+    return found.fillna(-1, [f"m{k}" for k in range(BINS)])
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -51,19 +66,30 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.select(F.struct("doc_id", "version", "i").alias("place"), "line", F.xxhash64("line").alias("node"))
 
 
-def _pairs(distinct: DataFrame) -> DataFrame:
-    """Lines that share a band, as pairs with a < b. A band's list is sorted by
-    the line's next band, so that similar lines are close, and each line meets
-    the next ``NEAR`` and the first."""
-    k = F.col("keys")
-    entry = F.transform(k, lambda x, i: F.struct(x.alias("key"), F.hash(k[(i + 1) % F.size(k)]).alias("after")))
-    entries = distinct.select(F.inline(entry), "n", "node")
-    order = Window.partitionBy("key").orderBy("after", "n", "node")
-    other = [F.lead(F.struct("node", "n"), d).over(order) for d in range(1, NEAR + 1)]
-    met = entries.select("node", "n", F.array(*other, F.first(F.struct("node", "n")).over(order)).alias("met"))
-    near = F.filter("met", lambda m: m.isNotNull() & (m["node"] != F.col("node")) & (5 * F.least(m["n"], "n") >= 4 * F.greatest(m["n"], "n") - 20))
-    pair = met.select("node", F.explode(near).alias("m"))
-    return pair.select(F.least("node", "m.node").alias("a"), F.greatest("node", "m.node").alias("b")).distinct()
+def _pairs(signed: DataFrame) -> DataFrame:
+    """Lines that share a band, as pairs with a < b. ``code`` has four bits of
+    each bin's hash; a band's list is sorted by it, so that similar lines are
+    close, and each line meets the next ``NEAR`` and the first."""
+    bits = [F.shiftleft(F.col(f"m{k}").bitwiseAND(15).cast("long"), 4 * k) for k in range(BINS)]
+    code = reduce(lambda x, y: x.bitwiseOR(y), bits)
+    bands = [
+        F.struct(F.xxhash64(F.lit(k), f"m{k}", f"m{k + 1}").alias("key"), F.lit(4 * k).alias("turn"))
+        for k in range(0, BINS, 2)
+    ]
+    used = F.filter(F.array(*[F.when(F.greatest(f"m{k}", f"m{k + 1}") >= 0, b) for k, b in zip(range(0, BINS, 2), bands)]), lambda b: b.isNotNull())
+    entries = signed.select("node", "n", code.alias("code"), F.inline(used))
+    # Each band sorts by other bins first.
+    turned = F.expr("shiftleft(code, turn) | shiftrightunsigned(code, 64 - turn)")
+    order = Window.partitionBy("key").orderBy(turned, "node")
+    me = F.struct("node", "n", "code")
+    others = [F.lead(me, d).over(order) for d in range(1, NEAR + 1)]
+    listed = entries.select("node", "n", "code", F.array(*others, F.first(me).over(order)).alias("met"))
+    met = listed.select("node", "n", "code", F.explode("met").alias("m"))
+    x = met.withColumn("x", F.col("code").bitwiseXOR(F.col("m.code")))
+    differ = F.expr("bit_count((x | shiftright(x, 1) | shiftright(x, 2) | shiftright(x, 3)) & 1229782938247303441)")
+    sizes = 5 * F.least("m.n", "n") >= 4 * F.greatest("m.n", "n") - 20
+    near = x.where((F.col("node") != F.col("m.node")) & sizes & (differ <= DIFFER))
+    return near.select(F.least("node", "m.node").alias("a"), F.greatest("node", "m.node").alias("b")).distinct()
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -77,32 +103,22 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("text is not null")
     lines = _lines(docs).where(~F.col("line").rlike(BLANK))
-    coded = lines.select("place", "node", _units("line").alias("units"))
-    signed = coded.select("place", "node", _hashes(F.col("units")).alias("s"))
-    signed = signed.select("place", "node", F.size("s").alias("n"), _bands(F.col("s")).alias("keys"))
-    distinct = materialize(
-        signed.groupBy("node").agg(
-            F.min("place").alias("place"), F.count("*").alias("copies"), F.first("n").alias("n"), F.first("keys").alias("keys")
-        ),
-        "lines",
-    )
-    pairs = materialize(_pairs(distinct), "pairs")
+    signed = materialize(_signatures(lines), "signatures")
+    pairs = materialize(_pairs(signed), "pairs")
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = materialize(
-        lines.join(distinct.join(ends, "node", "left_semi").select("place"), "place").select("node", _units("line").alias("units")), "texts"
-    )
-    both = pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
-    sets = both.select("a", "b", F.array_distinct(_hashes(F.col("x"))).alias("x"), F.array_distinct(_hashes(F.col("y"))).alias("y"))
-    shared = F.size(F.array_intersect("x", "y"))
-    links = sets.select("a", "b", shared.alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
-    groups = materialize(
-        components(links.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b")), "groups"
-    )
-    known = distinct.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    keepers = known.groupBy("component").agg(F.min("place").alias("keeper"), F.sum("copies").alias("members")).where("members > 1")
-    decided = known.join(keepers, "component").select("node", "keeper")
+    texts = lines.select("node", "line").join(ends, "node", "left_semi").dropDuplicates(["node"])
+    shingles = F.array_distinct(F.transform(F.sequence(F.lit(0), _last()), _shingle))
+    sets = materialize(texts.select("node", _units("line").alias("units")).select("node", shingles.alias("set")), "shingles")
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    links = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
+    groups = components(links.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"))
+    # Only lines that have copies or links can be removed.
+    several = signed.select("node", "copies").join(groups, "node", "left").where("copies > 1 or component is not null")
+    several = materialize(several.select("node", F.coalesce("component", "node").alias("component")), "groups")
     every = _lines(docs).select("place", "node", F.col("line").rlike(BLANK).alias("blank"))
-    judged = every.join(decided, "node", "left").select(
+    placed = materialize(every.join(several, "node", "left").drop("node"), "places")
+    keepers = placed.where("component is not null").groupBy("component").agg(F.min("place").alias("keeper"))
+    judged = placed.join(keepers, "component", "left").select(
         "place.*", (~F.col("blank") & (F.col("keeper") != F.col("place"))).alias("removed")
     )
     found = judged.groupBy("doc_id", "version").agg(
