@@ -39,12 +39,17 @@ def rounded_sum(c: Column) -> Column:
     return F.round(exact_sum(c), 2).cast("double")
 
 
+def rounded_ratio(a: Column, b: Column) -> Column:
+    """a / b for whole decimals, rounded half away from zero to a whole number
+    in integers, so that no quotient is rounded twice; NULL where b is 0."""
+    whole = "decimal(38,0)"
+    top, bottom = F.abs(a).cast(whole), F.abs(b).cast(whole)
+    nearest = F.call_function("div", (top * 2 + bottom).cast(whole), F.nullif(bottom * 2, F.lit(0)).cast(whole))
+    return F.when((a < 0) != (b < 0), -nearest).otherwise(nearest)
+
+
 def rounded_mean(c: Column) -> Column:
-    """Exact arithmetic mean over non-null values, rounded half up to 2 places.
-
-    The quotient is taken in decimals with 18 fractional digits, which decides
-    the rounding exactly for any group of fewer than 10^16 rows.
-    """
-    total = exact_sum(c)
-    n = F.count(c).cast("decimal(20,0)")
-    return F.round(total / n, 2).cast("double")
+    """Exact arithmetic mean over non-null values, rounded half up to 2 places
+    once, whatever the number of rows."""
+    units = (exact_sum(c) * 10**EXACT_SCALE).cast("decimal(38,0)")
+    return rounded_ratio(units, F.count(c) * 10 ** (EXACT_SCALE - 2)) / F.lit(100.0)

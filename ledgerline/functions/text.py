@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 # One CSV field with the comma before it: a double-quoted run (quotes
 # doubled inside) or plain text up to the next comma. Records are matched
 # with a comma put in front, so every match consumes its own separator and
-# empty fields (leading, repeated or trailing commas) are kept.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# empty fields (leading, repeated or trailing commas) are kept. Possessive
+# repeats keep the matcher's stack flat for fields of any length.
+_CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 
 def is_utf8(b: Column) -> Column:

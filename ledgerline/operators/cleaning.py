@@ -85,26 +85,21 @@ def report_counters() -> list[Column]:
     ]
 
 
-# Most new rows broadcast to every task when looking them up in a zone.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
 def rows_not_in(new: DataFrame, zone: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Rows of ``new`` that are not already in ``zone`` (all ``fields`` equal,
     NULLs equal).
 
-    ``new`` should be materialized: it is counted first. When it has at most
-    ``BROADCAST_ROW_LIMIT`` rows it is broadcast and the zone streams past it
-    in a map-side semi-join, so the zone is scanned but never shuffled; a
-    larger batch falls back to a shuffled anti-join.
+    Equal rows share an order id, so only the zone's rows in the new rows'
+    range of order ids are read. ``new`` should be materialized: it is read
+    once for that range and once for the join.
     """
-    keys = new.select(*fields).distinct()
-    if new.count() <= BROADCAST_ROW_LIMIT:
-        keys = F.broadcast(keys)
-    match = reduce(lambda a, b: a & b, [zone[f].eqNullSafe(keys[f]) for f in fields])
-    present = zone.select(*fields).join(keys, match, "left_semi")
-    back = reduce(lambda a, b: a & b, [new[f].eqNullSafe(present[f]) for f in fields])
-    return new.join(present, back, "left_anti")
+    low, high = new.agg(F.min("order_id"), F.max("order_id")).first()
+    near = F.col("order_id").isNull()
+    if low is not None:
+        near = near | F.col("order_id").between(low, high)
+    present = zone.where(near).select(*fields)
+    same = reduce(lambda a, b: a & b, [new[f].eqNullSafe(present[f]) for f in fields])
+    return new.join(present, same, "left_anti")
 
 
 def quarantine(tagged: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.money import exact_sum, rounded_mean, rounded_sum, to_exact
+from ledgerline.functions.money import exact_sum, rounded_mean, rounded_ratio, rounded_sum, to_exact
 
 c = F.col
 
@@ -201,7 +201,7 @@ def month_over_month_growth(curated: DataFrame) -> DataFrame:
     )
     growth = F.when(
         c("_prev").isNotNull() & (c("_prev") != 0),
-        F.round((c("_net") - c("_prev")) * F.lit(100) / c("_prev"), 2).cast("double"),
+        rounded_ratio((c("_net") - c("_prev")) * 1_000_000, c("_prev") * 100) / F.lit(100.0),
     )
     return joined.select(
         "region",

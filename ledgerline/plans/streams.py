@@ -36,8 +36,8 @@ def _ingest(spark: SparkSession, folder: str) -> ingest.IngestSinks:
     q = ingest.start_object_ingest(
         spark,
         folder,
-        read_landing_objects(spark, folder),
-        read_order_rows(spark, folder),
+        lambda: read_landing_objects(spark, folder),
+        lambda: read_order_rows(spark, folder),
         sinks,
         f"{run}/checkpoint",
     )

@@ -10,7 +10,8 @@ file, never by position. Files are read as text lines in one scan:
   taken from the position its name has in that file's header, then cast with
   ``try_cast`` (text that is not a number becomes NULL, so it counts as an
   incomplete row instead of failing the job);
-* a line with a different number of fields than its header is kept as
+* a line with a different number of fields than its header, or with bytes
+  that are not valid UTF-8, is kept as
   ``bad_line`` with only its order id, like a CSV reader's malformed record.
 
 The result has the shapes of ``landing_objects`` and ``order_rows``, so every
@@ -21,6 +22,7 @@ lines are not supported.
 from __future__ import annotations
 
 import re
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,22 +44,38 @@ def _object_id(relative_key: F.Column) -> F.Column:
     return F.abs(F.xxhash64(relative_key))
 
 
+def _decoded(uri: F.Column) -> F.Column:
+    """A path from its URI form, in which spaces and the like are encoded."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _empty_files(spark: SparkSession, files: DataFrame, listing: DataFrame) -> DataFrame:
+    """The files of the source that gave no row, with their times."""
+    schema = "path string, length bigint, modificationTime timestamp"
+    known = spark.createDataFrame([(f,) for f in files.inputFiles()], "uri string").select(_decoded(c("uri")).alias("path"))
+    bare = lambda path: F.regexp_replace(path, "^[^:/]+:/+", "/")
+    empty = known.join(listing.select(bare(c("path")).alias("_p")), bare(known["path"]) == c("_p"), "left_anti")
+    found = []
+    for (path,) in empty.collect():
+        p = spark._jvm.org.apache.hadoop.fs.Path(path)
+        status = p.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).getFileStatus(p)
+        found.append((path, status.getLen(), datetime.fromtimestamp(status.getModificationTime() / 1000, timezone.utc)))
+    return spark.createDataFrame(found, schema)
+
+
 def read_landing_listing(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
     """``rel``, ``size_bytes`` and ``uploaded_at`` of every file under ``folder``.
 
     Sizes and times come from the file system (``binaryFile`` source; the
-    content is not read). That source skips zero-byte files, so pass a
-    ``manifest`` with ``path``, ``length`` and ``modificationTime`` from an
-    inventory when empty uploads must get their verdict.
+    content is not read). That source skips zero-byte files; they are looked
+    up one by one among the listed files. For a folder with very many of them
+    pass a ``manifest`` with ``path``, ``length`` and ``modificationTime`` from an inventory.
     """
     listing = manifest
     if listing is None:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .load(folder)
-            .select("path", "length", "modificationTime")
-        )
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+        listing = files.select("path", "length", "modificationTime")
+        listing = listing.unionByName(_empty_files(spark, files, listing))
     return listing.select(
         _relative(c("path"), folder).alias("rel"),
         c("length").alias("size_bytes"),
@@ -79,7 +97,7 @@ def read_landing_files(
     hash of key, size and time, not of the content.
     """
     lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
-        _relative(c("_metadata.file_path"), folder).alias("rel"),
+        _relative(_decoded(c("_metadata.file_path")), folder).alias("rel"),
         c("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("pos"),
         "value",
@@ -113,7 +131,7 @@ def read_landing_files(
             csv_fields(strip_bom_and_cr(c("header_text"))).alias("names"),
         )
     )
-    well_formed = F.size("fields") == F.size("names")
+    well_formed = (F.size("fields") == F.size("names")) & F.is_valid_utf8("value")
     typed = []
     for field in ORDER_FIELDS.fields:
         idx = F.array_position(c("names"), field.name).cast("int")

@@ -11,6 +11,7 @@ sinks of earlier batches only (``batch_id < current``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -191,6 +192,11 @@ class IngestSinks:
     def verdicts(self) -> str:
         return self._p("verdicts")
 
+    @property
+    def waiting(self) -> str:
+        """Creation notifications whose object has not been listed so far."""
+        return self._p("waiting")
+
     @property
     def raw(self) -> str:
         return self._p("raw")
@@ -218,6 +224,7 @@ def ingest_batch(
     """Validate, admit and clean the objects first announced in this batch,
     then refresh the curated zone and the summary for the months they touch.
 
+    * notifications whose object is not listed yet wait for the next batch.
     * announced objects: equal bucket and key, upload time equal to the
       event time; objects handled by an earlier batch are skipped.
     * per-object quality counters come from deduplication within the object.
@@ -232,12 +239,16 @@ def ingest_batch(
         .select("bucket", c("object.key").alias("key"), "event_time")
         .distinct()
     )
+    if batch_id > 0:
+        waiting = spark.read.schema(notes.schema).parquet(f"{sinks.waiting}/batch_id={batch_id - 1}")
+        notes = notes.unionByName(waiting).distinct()
     cond = (
         (objects["bucket"] == notes["bucket"])
         & (objects["object_key"] == notes["key"])
         & (objects["uploaded_at"] == notes["event_time"])
     )
     announced = objects.join(notes, cond, "left_semi")
+    write_batch(notes.join(objects, cond, "left_anti"), sinks.waiting, batch_id)
     handled = read_earlier(spark, sinks.verdicts, batch_id)
     if handled is not None:
         announced = announced.join(handled.select("object_id"), "object_id", "left_anti")
@@ -300,18 +311,21 @@ def ingest_batch(
 def start_object_ingest(
     spark: SparkSession,
     events_folder: str,
-    objects: DataFrame,
-    rows: DataFrame,
+    objects: Callable[[], DataFrame],
+    rows: Callable[[], DataFrame],
     sinks: IngestSinks,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Handle each announced landing object exactly once as notifications
-    stream in; restarts resume from ``checkpoint``."""
+    stream in; restarts resume from ``checkpoint``.
+
+    ``objects`` and ``rows`` open the tables anew for each batch, so objects
+    uploaded after the start are found."""
     stream = stream_upload_events(spark, events_folder, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: ingest_batch(df, bid, objects, rows, sinks)
+        lambda df, bid: ingest_batch(df, bid, objects(), rows(), sinks)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

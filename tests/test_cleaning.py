@@ -111,14 +111,12 @@ def test_rule_counts_are_independent(spark):
                       "delivery_days": 0}
 
 
-def test_zone_lookup_same_with_and_without_broadcast(spark, monkeypatch):
+def test_zone_lookup_finds_equal_rows(spark):
     from ledgerline.operators import cleaning
 
     zone_rows = [order(order_id=i) for i in range(20)] + [order(order_id=99, region=None)]
     new_rows = [order(order_id=i) for i in range(15, 30)] + [order(order_id=99, region=None)]
     zone = order_df(spark, zone_rows).select(*cleaning.FIELDS)
     new = order_df(spark, new_rows).select(*cleaning.FIELDS)
-    small = sorted(r.order_id for r in cleaning.rows_not_in(new, zone).collect())
-    monkeypatch.setattr(cleaning, "BROADCAST_ROW_LIMIT", 0)
-    shuffled = sorted(r.order_id for r in cleaning.rows_not_in(new, zone).collect())
-    assert small == shuffled == list(range(20, 30))
+    left = sorted(r.order_id for r in cleaning.rows_not_in(new, zone).collect())
+    assert left == list(range(20, 30))

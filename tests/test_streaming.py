@@ -67,9 +67,9 @@ def test_object_ingest_restart_matches_batch(spark, sf001, event_parts):
     run = tempfile.mkdtemp(prefix="ingest-")
     sinks = ingest.IngestSinks(f"{run}/zones")
     lo, rows = read_landing_objects(spark, sf001), read_order_rows(spark, sf001)
-    ingest.start_object_ingest(spark, folder, lo, rows, sinks, f"{run}/ck").awaitTermination()
+    ingest.start_object_ingest(spark, folder, lambda: lo, lambda: rows, sinks, f"{run}/ck").awaitTermination()
     add(folder, event_parts, 1)
-    ingest.start_object_ingest(spark, folder, lo, rows, sinks, f"{run}/ck").awaitTermination()
+    ingest.start_object_ingest(spark, folder, lambda: lo, lambda: rows, sinks, f"{run}/ck").awaitTermination()
 
     announced = announced_objects(read_upload_events(spark, sf001), lo)
     expected = monthly_summary(build(announced, rows).curated)
