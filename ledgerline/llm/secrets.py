@@ -31,17 +31,20 @@ def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each pair of characters, random to ordinary.
 
     ``samples`` has text and is_secret; NULL rows are ignored. Pairs are
-    counted by Spark; the table has one row and column per character. Counts
-    start at one, so a class without samples gives all pairs the same chance.
+    counted by Spark; the table has one row and column per character. Rare
+    pairs lean on how often their second character occurs; in a class without
+    samples all pairs have the same chance.
     """
     known = samples.where("text is not null and is_secret is not null")
     at = F.explode(F.sequence(F.lit(1), F.greatest(F.length("text") - 1, F.lit(1))))
     pairs = known.select("is_secret", F.col("text"), at.alias("i")).select("is_secret", F.substring("text", F.col("i"), F.lit(2)).alias("pair"))
-    counts = np.ones((2, len(LETTERS), len(LETTERS)))
+    counts = np.zeros((2, len(LETTERS), len(LETTERS)))
     allowed = F.col("pair").rlike("^[A-Za-z0-9+_=-]{2}$")
     for secret, pair, n in pairs.where(allowed).groupBy("is_secret", "pair").count().collect():
         counts[int(secret), LETTERS.index(pair[0]), LETTERS.index(pair[1])] += n
-    chance = np.log(counts / counts.sum(axis=2, keepdims=True))
+    single = counts.sum(axis=1, keepdims=True) + 0.5
+    single /= single.sum(axis=2, keepdims=True)
+    chance = np.log((counts + 5 * single) / (counts.sum(axis=2, keepdims=True) + 5))
     return chance[1] - chance[0]
 
 
@@ -68,7 +71,7 @@ def random_spans(text: str, ratios: np.ndarray, limit: float) -> list[tuple[int,
     ]
 
 
-def find_secrets(docs: DataFrame, ratios: np.ndarray, limit: float = 1.7) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: np.ndarray, limit: float = 4.5) -> DataFrame:
     """The secrets of every row of ``docs`` (doc_id, text): doc_id and spans,
     an array of kind, start and end (code points, end exclusive) by start,
     then in the order of KINDS. NULL and clean texts have an empty array. Runs
@@ -93,8 +96,8 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, limit: float = 1.7) -> Dat
 
 def labelled_runs(docs: DataFrame, most_docs: int = 20_000) -> DataFrame:
     """Labelled samples from documents: values assigned to credential names
-    are secrets, long words of letters are ordinary. At most about
-    ``most_docs`` documents, picked by hash, are read for them."""
+    and digests in base 64 are random, long words of letters are ordinary. At
+    most about ``most_docs`` documents, picked by hash, are read for them."""
     share = min(1.0, most_docs / max(docs.count(), 1))
     part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     assigned = F.regexp_extract_all(
@@ -102,4 +105,5 @@ def labelled_runs(docs: DataFrame, most_docs: int = 20_000) -> DataFrame:
     )
     ordinary = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])([A-Za-z]{8,})(?![A-Za-z0-9])"), F.lit(1))
     secret = part.select(F.explode(assigned).alias("text"), F.lit(True).alias("is_secret"))
-    return secret.unionByName(part.select(F.explode(ordinary).alias("text"), F.lit(False).alias("is_secret")))
+    digests = part.select(F.base64(F.unhex(F.sha2(F.col("doc_id").cast("string"), 256))).alias("text"), F.lit(True).alias("is_secret"))
+    return secret.unionByName(digests).unionByName(part.select(F.explode(ordinary).alias("text"), F.lit(False).alias("is_secret")))
