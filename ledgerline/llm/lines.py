@@ -15,11 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.plans.workspace import materialize
+from ledgerline.plans.workspace import discard, materialize
 
 #: Characters per shingle; bins of a signature; neighbours in a band's list
-#: that a line meets; bins in which two similar lines differ at most.
-WIDTH, BINS, NEAR, DIFFER = 5, 16, 8, 8
+#: that a line meets; bins in which two similar lines differ at most; lines
+#: of one list that a task sorts.
+WIDTH, BINS, NEAR, DIFFER, PART = 5, 16, 8, 8, 100_000
 BLANK = r"^[\x20\x09-\x0D]*$"
 
 
@@ -66,32 +67,81 @@ def _lines(docs: DataFrame) -> DataFrame:
     return rows.select(F.struct("doc_id", "version", "i").alias("place"), "line", F.xxhash64("line").alias("node"))
 
 
-def _pairs(signed: DataFrame) -> DataFrame:
-    """Lines that share a band, as pairs with a < b. ``code`` has four bits of
-    each bin's hash; a band's list is sorted by it, so that similar lines are
-    close, and each line meets the next ``NEAR`` and the first."""
+def _entries(signed: DataFrame) -> DataFrame:
+    """Each line in the list of every band it has: key, turn, node, n, code,
+    component. ``code`` has four bits of each bin's hash."""
     bits = [F.shiftleft(F.col(f"m{k}").bitwiseAND(15).cast("long"), 4 * k) for k in range(BINS)]
     code = reduce(lambda x, y: x.bitwiseOR(y), bits)
     bands = [
-        F.struct(F.xxhash64(F.lit(k), f"m{k}", f"m{k + 1}").alias("key"), F.lit(4 * k).alias("turn"))
+        F.when(
+            F.greatest(f"m{k}", f"m{k + 1}") >= 0,
+            F.struct(F.xxhash64(F.lit(k), f"m{k}", f"m{k + 1}").alias("key"), F.lit(4 * k).alias("turn")),
+        )
         for k in range(0, BINS, 2)
     ]
-    used = F.filter(F.array(*[F.when(F.greatest(f"m{k}", f"m{k + 1}") >= 0, b) for k, b in zip(range(0, BINS, 2), bands)]), lambda b: b.isNotNull())
-    entries = signed.select("node", "n", code.alias("code"), F.inline(used))
-    # Each band sorts by other bins first.
-    turned = F.expr("shiftleft(code, turn) | shiftrightunsigned(code, 64 - turn)")
-    order = Window.partitionBy("key").orderBy(turned, "node")
-    me = F.struct("node", "n", "code")
+    used = F.filter(F.array(*bands), lambda b: b.isNotNull())
+    return signed.select("node", "n", "component", code.alias("code"), F.inline(used))
+
+
+def _pairs(entries: DataFrame, long_lists: DataFrame, reading: int) -> DataFrame:
+    """Lines not connected yet that are close in a band's list, as pairs with
+    a < b. A list is sorted by ``code``, so that similar lines are close, and
+    each line meets the next ``NEAR`` and the first. Each band and reading
+    sorts by other bins first. Lists over ``PART`` lines are dealt by hash
+    into parts, anew in each reading."""
+    huge = long_lists.where(F.col("length") > PART).select("key", F.ceil(F.col("length") / PART).alias("parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("node", F.lit(reading)), "parts"), F.lit(0))
+    dealt = entries.join(huge, "key", "left").withColumn("part", part).repartition("key", "part")
+    turned = F.expr(f"shiftleft(code, turn + {8 * reading}) | shiftrightunsigned(code, 64 - turn - {8 * reading})")
+    order = Window.partitionBy("key", "part").orderBy(turned, "node")
+    me = F.struct("node", "n", "code", "component")
     others = [F.lead(me, d).over(order) for d in range(1, NEAR + 1)]
-    listed = entries.select("node", "n", "code", F.array(*others, F.first(me).over(order)).alias("met"))
-    met = listed.select("node", "n", "code", F.explode("met").alias("m"))
+    listed = dealt.select("node", "n", "code", "component", F.array(*others, F.first(me).over(order)).alias("met"))
+    met = listed.select("node", "n", "code", "component", F.explode("met").alias("m")).where("component <> m.component")
     x = met.withColumn("x", F.col("code").bitwiseXOR(F.col("m.code")))
     differ = F.expr("bit_count((x | shiftright(x, 1) | shiftright(x, 2) | shiftright(x, 3)) & 1229782938247303441)")
     sizes = 5 * F.least("m.n", "n") >= 4 * F.greatest("m.n", "n") - 20
-    near = x.where((F.col("node") != F.col("m.node")) & sizes & (differ <= DIFFER))
+    near = x.where(sizes & (differ <= DIFFER))
     return near.select(F.least("node", "m.node").alias("a"), F.greatest("node", "m.node").alias("b")).distinct()
 
 
+def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough, in whole numbers."""
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    texts = lines.select("node", "line").join(ends, "node", "left_semi").dropDuplicates(["node"])
+    shingles = F.array_distinct(F.transform(F.sequence(F.lit(0), _last()), _shingle))
+    sets = materialize(texts.select("node", _units("line").alias("units")).select("node", shingles.alias("set")), "shingles")
+    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    shared = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
+    links = materialize(shared.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"), "links")
+    discard(sets)
+    return links
+
+
+def _groups(signed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The component of every line that is similar to another: node, component.
+
+    One reading compares each list of up to ``NEAR`` + 2 lines in full. Longer
+    lists are read again, sorted by other bins, as long as they hold lines
+    that are not connected and the last reading has added a link."""
+    alone = signed.withColumn("component", F.col("node"))
+    lengths = _entries(alone).groupBy("key").agg(F.count("*").alias("length"))
+    long_lists = materialize(lengths.where(F.col("length") > NEAR + 2), "long_lists")
+    entries, links, reading = _entries(alone), None, 0
+    while True:
+        pairs = materialize(_pairs(entries, long_lists, reading), "pairs")
+        found = _confirmed(pairs, lines, percent)
+        links = found if links is None else links.unionByName(found)
+        groups = materialize(components(links), "components")
+        reading += 1
+        if found.isEmpty() or reading == BINS // 2:
+            return groups
+        labelled = signed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        listed = _entries(labelled).join(long_lists.select("key"), "key", "left_semi")
+        apart = listed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+        entries = materialize(listed.join(apart, "key", "left_semi"), "unconnected")
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """The lines of ``docs`` (doc_id, text) that repeat another line.
 
@@ -104,14 +154,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.select("doc_id", "text").where("text is not null")
     lines = _lines(docs).where(~F.col("line").rlike(BLANK))
     signed = materialize(_signatures(lines), "signatures")
-    pairs = materialize(_pairs(signed), "pairs")
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = lines.select("node", "line").join(ends, "node", "left_semi").dropDuplicates(["node"])
-    shingles = F.array_distinct(F.transform(F.sequence(F.lit(0), _last()), _shingle))
-    sets = materialize(texts.select("node", _units("line").alias("units")).select("node", shingles.alias("set")), "shingles")
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    links = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
-    groups = components(links.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"))
+    groups = _groups(signed, lines, percent)
     # Only lines that have copies or links can be removed.
     several = signed.select("node", "copies").join(groups, "node", "left").where("copies > 1 or component is not null")
     several = materialize(several.select("node", F.coalesce("component", "node").alias("component")), "groups")
