@@ -107,7 +107,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, scale: float = 256
                 found = top_of_block(np.frombuffer(q_ids, "<i8"), as_rows(q), np.frombuffer(ids, "<i8"), as_rows(x), k)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])
 
-    pairs = rows.join(asked, "d").select("d", "ids", "x", "q_ids", "q")
+    # Blocks are dealt over tasks by number, and each task gets all queries.
+    tasks = max(1, vectors.sparkSession.sparkContext.defaultParallelism)
+    dealt = rows.withColumn("part", F.pmod(F.xxhash64("ids"), F.lit(tasks))).repartition(tasks, "d", "part")
+    parts = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long")))
+    spread = asked.withColumn("part", parts).repartition(tasks, "d", "part")
+    pairs = dealt.join(spread, ["d", "part"]).select("d", "ids", "x", "q_ids", "q")
     best = pairs.mapInArrow(scored, "query_id bigint, vec_id bigint, score bigint")
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
