@@ -21,8 +21,9 @@ from ledgerline.llm.words import keep_versions, lower_ascii, positions, words
 from ledgerline.plans.workspace import discard, materialize
 
 #: Hashes kept per document; values in a row that make a key of the lists;
-#: neighbours with which a member of a list is compared in one reading.
-SKETCH, RUN, NEAR = 48, 3, 6
+#: neighbours with which a member of a list is compared in the first reading
+#: and in later ones.
+SKETCH, RUN, FIRST_NEAR, NEAR = 48, 3, 1, 6
 
 
 def shingle_set(w: Column, width: int) -> Column:
@@ -64,9 +65,9 @@ def _postings(sets: DataFrame) -> DataFrame:
     return sets.where("n >= 4").select(F.inline(entry), "node", "n")
 
 
-def _read_lists(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+def _read_lists(batches: Iterator[pa.RecordBatch], least: float, near: int) -> Iterator[pa.RecordBatch]:
     """Pairs from sorted list entries: each member with the first member of
-    its list and with its next neighbours, if their sizes allow the similarity
+    its list and with its ``near`` next neighbours, if their sizes allow the similarity
     and they aren't known to be connected. Also names lists with more members
     than that covers, as (key, NULL). Only a few entries are held."""
     names = ("key", "node", "n", "component")
@@ -89,8 +90,8 @@ def _read_lists(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.
             for c in names:
                 head[c] = np.where(opening, first[c], head[c])
             rank = np.where(opening, rank + first["length"], rank)
-        found = [(head, new, rank > NEAR)]
-        for d in range(1, NEAR + 1):
+        found = [(head, new, rank > near)]
+        for d in range(1, near + 1):
             lo = max(0, old - d)
             a = {c: x[c][lo : len(x["key"]) - d] for c in names}
             b = {c: x[c][lo + d :] for c in names}
@@ -101,7 +102,7 @@ def _read_lists(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.
             ok &= np.minimum(a["n"], b["n"]) >= least * np.maximum(a["n"], b["n"])
             lefts.append(np.minimum(a["node"], b["node"])[ok])
             rights.append(np.maximum(a["node"], b["node"])[ok])
-        long = key[rank == NEAR + 1]
+        long = key[rank == near + 2]
         left, right = np.concatenate(lefts), np.concatenate(rights)
         yield pa.RecordBatch.from_arrays(
             [
@@ -111,10 +112,10 @@ def _read_lists(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.
             ["a", "b"],
         )
         first = {c: head[c][-1] for c in names} | {"length": rank[-1] + 1}
-        held = {c: x[c][-NEAR:] for c in names}
+        held = {c: x[c][-near:] for c in names}
 
 
-def _candidates(entries: DataFrame, order: Column, similarity: float) -> DataFrame:
+def _candidates(entries: DataFrame, order: Column, similarity: float, near: int = NEAR) -> DataFrame:
     """Pairs (a, b) and names of long lists (key, NULL) from list entries.
 
     Lists are dealt by key and order together, so that one with very many
@@ -122,7 +123,7 @@ def _candidates(entries: DataFrame, order: Column, similarity: float) -> DataFra
     # The size limit leaves room for rounding; links are confirmed exactly.
     dealt = entries.withColumn("order", order).repartitionByRange("key", "order").sortWithinPartitions("key", "order")
     read = dealt.select("key", "node", F.col("n").cast("long").alias("n"), "component").mapInArrow(
-        lambda batches: _read_lists(batches, similarity - 1e-9), "a bigint, b bigint"
+        lambda batches: _read_lists(batches, similarity - 1e-9, near), "a bigint, b bigint"
     )
     return materialize(read.distinct(), "candidates")
 
@@ -180,10 +181,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         ),
         "sets",
     )
-    entries = _postings(sets)
-    read = _candidates(entries.withColumn("component", F.col("node")), F.xxhash64("after", "node"), similarity)
+    entries = materialize(_postings(sets), "entries")
+    # One order in all lists: the members of a large group meet the same few others everywhere.
+    read = _candidates(entries.withColumn("component", F.col("node")), F.xxhash64("node"), similarity, FIRST_NEAR)
     long_lists = read.where("b is null").select(F.col("a").alias("key"))
     kept = materialize(entries.join(long_lists, "key", "left_semi"), "long_lists")
+    discard(entries)
     links, labels, reading = None, None, 0
     while True:
         pairs = materialize(_estimated(read.where("b is not null"), sets, similarity), "pairs")
@@ -214,7 +217,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         rest = materialize(labelled.join(apart, "key", "left_semi"), "unconnected")
         if rest.isEmpty():
             break
-        read = _candidates(rest, F.xxhash64("node", F.lit(reading)), similarity)
+        read = _candidates(rest, F.xxhash64("after", "node", F.lit(reading)), similarity)
     label = all_rows.select("doc_id", "version", "node", "n").join(labels, "node", "left").withColumn(
         "component", F.when(F.col("n") > 0, F.coalesce("component", "node"))
     )
