@@ -123,7 +123,8 @@ def _groups(signed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
 
     One reading compares each list of up to ``NEAR`` + 2 lines in full. Longer
     lists are read again, sorted by other bins, as long as they hold lines
-    that are not connected and the last reading has added a link."""
+    that are not connected and the last reading has added a link. That is no
+    proof that none is left: a very long list can hide a link."""
     alone = signed.withColumn("component", F.col("node"))
     lengths = _entries(alone).groupBy("key").agg(F.count("*").alias("length"))
     long_lists = materialize(lengths.where(F.col("length") > NEAR + 2), "long_lists")
@@ -134,7 +135,7 @@ def _groups(signed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
         links = found if links is None else links.unionByName(found)
         groups = materialize(components(links), "components")
         reading += 1
-        if found.isEmpty() or reading == BINS // 2:
+        if found.isEmpty():
             return groups
         labelled = signed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         listed = _entries(labelled).join(long_lists.select("key"), "key", "left_semi")
