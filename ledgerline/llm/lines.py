@@ -1,34 +1,47 @@
 """Keep one of all lines that are nearly the same, across all documents.
 
 A line's character shingles are hashed into sixteen bins, and the smallest
-hash of each bin is its signature. Lines that share a band, two bins side by
-side, and most of their signatures are compared on their full shingle sets;
-links are joined by distributed union-find, and each component keeps its first
-line.
+hash of each bin is its signature. Lines that share a band of four bins and
+most of their signatures are compared on their full shingle sets; links are
+joined by distributed union-find, and each component keeps its first line.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
 from ledgerline.plans.workspace import discard, materialize
 
-#: Characters per shingle; bins of a signature; neighbours in a band's list
-#: that a line meets; bins in which two similar lines differ at most; lines
-#: of one list that a task sorts.
-WIDTH, BINS, NEAR, DIFFER, PART = 5, 16, 8, 8, 100_000
+#: Characters per shingle; bins of a signature; bins in which the signatures
+#: of similar lines differ at most (more than 8 of the 12 outside a shared
+#: band differ for one such pair in ten thousand).
+WIDTH, BINS, DIFFER = 5, 16, 8
+#: Products in the field of four elements, whose sum is exclusive or.
+PRODUCT = ((0, 0, 0, 0), (0, 1, 2, 3), (0, 2, 3, 1), (0, 3, 1, 2))
+#: The twenty bands: the lines of a plane whose sixteen points are the bins. Any
+#: two bins share just one band. Signatures that differ in up to six bins always
+#: share a band; at a similarity of 0.8, 99.5% of all pairs do, at 0.9 99.99%.
+BANDS = [[4 * x + y for y in range(4)] for x in range(4)] + [
+    [4 * x + (PRODUCT[slope][x] ^ start) for x in range(4)] for slope in range(4) for start in range(4)
+]
 BLANK = r"^[\x20\x09-\x0D]*$"
 
 
-def _units(line: Column | str) -> Column:
-    """A line in UTF-16, two bytes a unit, from which shingles can be cut by
-    position. It must be a column of its own before :func:`_hashes`, or it
-    would be encoded anew for each shingle."""
-    return F.encode(line, "UTF-16BE")
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line with its place: document, hash of the text, line number."""
+    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("i", "line"))
+    return rows.select(F.struct("doc_id", "version", "i").alias("place"), "line", F.xxhash64("line").alias("node"))
+
+
+def _units(lines: DataFrame) -> DataFrame:
+    """Lines in UTF-16, two bytes a unit, from which shingles can be cut by
+    position, with the last shingle's position; a shorter line is one shingle."""
+    coded = lines.select("node", F.encode("line", "UTF-16BE").alias("units"))
+    return coded.withColumn("last", F.greatest(F.shiftright(F.length("units"), 1) - WIDTH, F.lit(0)))
 
 
 def _shingle(i: Column) -> Column:
@@ -36,81 +49,48 @@ def _shingle(i: Column) -> Column:
     return F.xxhash64(F.substring("units", 2 * i + 1, F.lit(2 * WIDTH)))
 
 
-def _last() -> Column:
-    """The last shingle's position; a shorter line is one shingle."""
-    return F.greatest(F.shiftright(F.length("units"), 1) - WIDTH, F.lit(0))
-
-
-def _signatures(lines: DataFrame) -> DataFrame:
-    """Each distinct line (node) with its copies, its number of shingles and
-    the smallest hash of each bin, m0 to m15, -1 for an empty one.
-
-    Shingles are rows here, which Spark compiles, and are summed up before
-    the shuffle. Long lines skip hashes too large to be the smallest: about six
-    are left in a bin."""
-    coded = lines.select("node", _units("line").alias("units")).withColumn("last", _last())
-    each = coded.select("node", "units", "last", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("i"))
-    h = each.select("node", "last", "i", _shingle(F.col("i")).alias("h")).select(
-        "node", "last", "i", F.shiftrightunsigned("h", 60).alias("bin"), F.expr("shiftright(h, 29) & 2147483647").cast("int").alias("low")
+def _signatures(texts: DataFrame) -> DataFrame:
+    """The smallest hash of each bin, m0 to m15, of each line (node); -1 for
+    an empty bin. Shingles are rows here, which Spark compiles, and are summed
+    up before the shuffle."""
+    each = _units(texts).select("node", "units", F.explode(F.sequence(F.lit(0), F.col("last"))).alias("i"))
+    h = each.select("node", _shingle(F.col("i")).alias("h")).select(
+        "node", F.shiftrightunsigned("h", 60).alias("bin"), F.expr("shiftright(h, 29) & 2147483647").cast("int").alias("low")
     )
-    few = h.where((F.col("i") == 0) | (F.col("last") < 6 * BINS) | (F.col("low") * F.col("last").cast("long") < (6 * BINS) << 31))
     smallest = [F.min(F.when(F.col("bin") == k, F.col("low"))).alias(f"m{k}") for k in range(BINS)]
-    found = few.groupBy("node").agg(
-        F.sum(F.when(F.col("i") == 0, 1).otherwise(0)).alias("copies"), (F.max("last") + 1).alias("n"), *smallest
-    )
-    return found.fillna(-1, [f"m{k}" for k in range(BINS)])
+    return h.groupBy("node").agg(*smallest).fillna(-1)
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with its place: document, hash of the text, line number."""
-    rows = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("i", "line"))
-    return rows.select(F.struct("doc_id", "version", "i").alias("place"), "line", F.xxhash64("line").alias("node"))
+def _members(signed: DataFrame) -> DataFrame:
+    """The lists of lines that share a band, if of two or more lines: key,
+    node and first, the list's smallest node."""
+    keys = []
+    for k, band in enumerate(BANDS):
+        bins = [F.col(f"m{b}") for b in band]
+        keys.append(F.when(F.greatest(*bins) >= 0, F.xxhash64(F.lit(k), *bins)))
+    entries = signed.select("node", F.explode(F.array(*keys)).alias("key")).where("key is not null")
+    lists = entries.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    return entries.join(lists.select("key", "first"), "key")
 
 
-def _entries(signed: DataFrame) -> DataFrame:
-    """Each line in the list of every band it has: key, turn, node, n, code,
-    component. ``code`` has four bits of each bin's hash."""
+def _codes(signed: DataFrame) -> DataFrame:
+    """node and ``code``, four bits of each bin's hash."""
     bits = [F.shiftleft(F.col(f"m{k}").bitwiseAND(15).cast("long"), 4 * k) for k in range(BINS)]
-    code = reduce(lambda x, y: x.bitwiseOR(y), bits)
-    bands = [
-        F.when(
-            F.greatest(f"m{k}", f"m{k + 1}") >= 0,
-            F.struct(F.xxhash64(F.lit(k), f"m{k}", f"m{k + 1}").alias("key"), F.lit(4 * k).alias("turn")),
-        )
-        for k in range(0, BINS, 2)
-    ]
-    used = F.filter(F.array(*bands), lambda b: b.isNotNull())
-    return signed.select("node", "n", "component", code.alias("code"), F.inline(used))
-
-
-def _pairs(entries: DataFrame, long_lists: DataFrame, reading: int) -> DataFrame:
-    """Lines not connected yet that are close in a band's list, as pairs with
-    a < b. A list is sorted by ``code``, so that similar lines are close, and
-    each line meets the next ``NEAR`` and the first. Each band and reading
-    sorts by other bins first. Lists over ``PART`` lines are dealt by hash
-    into parts, anew in each reading."""
-    huge = long_lists.where(F.col("length") > PART).select("key", F.ceil(F.col("length") / PART).alias("parts"))
-    part = F.coalesce(F.pmod(F.xxhash64("node", F.lit(reading)), "parts"), F.lit(0))
-    dealt = entries.join(huge, "key", "left").withColumn("part", part).repartition("key", "part")
-    turned = F.expr(f"shiftleft(code, turn + {8 * reading}) | shiftrightunsigned(code, 64 - turn - {8 * reading})")
-    order = Window.partitionBy("key", "part").orderBy(turned, "node")
-    me = F.struct("node", "n", "code", "component")
-    others = [F.lead(me, d).over(order) for d in range(1, NEAR + 1)]
-    listed = dealt.select("node", "n", "code", "component", F.array(*others, F.first(me).over(order)).alias("met"))
-    met = listed.select("node", "n", "code", "component", F.explode("met").alias("m")).where("component <> m.component")
-    x = met.withColumn("x", F.col("code").bitwiseXOR(F.col("m.code")))
-    differ = F.expr("bit_count((x | shiftright(x, 1) | shiftright(x, 2) | shiftright(x, 3)) & 1229782938247303441)")
-    sizes = 5 * F.least("m.n", "n") >= 4 * F.greatest("m.n", "n") - 20
-    near = x.where(sizes & (differ <= DIFFER))
-    return near.select(F.least("node", "m.node").alias("a"), F.greatest("node", "m.node").alias("b")).distinct()
-
-
-def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    return signed.select("node", reduce(lambda x, y: x.bitwiseOR(y), bits).alias("code"))
+
+
+def _alike(x: str, y: str) -> Column:
+    """Whether two codes differ in few enough bins."""
+    d = f"({x} ^ {y})"
+    bins = f"({d} | shiftright({d}, 1) | shiftright({d}, 2) | shiftright({d}, 3)) & 1229782938247303441"
+    return F.expr(f"bit_count({bins}) <= {DIFFER}")
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough, in whole numbers."""
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    texts = lines.select("node", "line").join(ends, "node", "left_semi").dropDuplicates(["node"])
-    shingles = F.array_distinct(F.transform(F.sequence(F.lit(0), _last()), _shingle))
-    sets = materialize(texts.select("node", _units("line").alias("units")).select("node", shingles.alias("set")), "shingles")
+    shingles = F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("last")), _shingle))
+    sets = materialize(_units(texts.join(ends, "node", "left_semi")).select("node", shingles.alias("set")), "shingles")
     both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     shared = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
     links = materialize(shared.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"), "links")
@@ -118,29 +98,31 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     return links
 
 
-def _groups(signed: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+def _groups(texts: DataFrame, percent: int) -> DataFrame:
     """The component of every line that is similar to another: node, component.
 
-    One reading compares each list of up to ``NEAR`` + 2 lines in full. Longer
-    lists are read again, sorted by other bins, as long as they hold lines
-    that are not connected and the last reading has added a link. That is no
-    proof that none is left: a very long list can hide a link."""
-    alone = signed.withColumn("component", F.col("node"))
-    lengths = _entries(alone).groupBy("key").agg(F.count("*").alias("length"))
-    long_lists = materialize(lengths.where(F.col("length") > NEAR + 2), "long_lists")
-    entries, links, reading = _entries(alone), None, 0
-    while True:
-        pairs = materialize(_pairs(entries, long_lists, reading), "pairs")
-        found = _confirmed(pairs, lines, percent)
-        links = found if links is None else links.unionByName(found)
-        groups = materialize(components(links), "components")
-        reading += 1
-        if found.isEmpty():
-            return groups
-        labelled = signed.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        listed = _entries(labelled).join(long_lists.select("key"), "key", "left_semi")
-        apart = listed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        entries = materialize(listed.join(apart, "key", "left_semi"), "unconnected")
+    Each line first meets the first of each of its lists, which connects most
+    similar lines. Then, in lists that are still in several components, each
+    line outside the list's largest component meets all lines of other
+    components, so that no link between two components is lost."""
+    signed = materialize(_signatures(texts), "signatures")
+    members = materialize(_members(signed).join(_codes(signed), "node"), "members")
+    codes = _codes(signed).toDF("a", "x")
+    stars = members.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b"), "code").distinct()
+    tried = materialize(stars.join(codes, "a").where(_alike("x", "code")).select("a", "b"), "pairs")
+    links = _confirmed(tried, texts, percent)
+    groups = materialize(components(links), "components")
+
+    labelled = members.join(groups, "node", "left").select("key", "node", "code", F.coalesce("component", "node").alias("component"))
+    parts = labelled.groupBy("key", "component").count().groupBy("key")
+    largest = parts.agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("parts"))
+    apart = materialize(labelled.join(largest.where("parts > 1"), "key"), "apart")
+    x = apart.where("component <> largest").select("key", F.col("node").alias("u"), F.col("code").alias("x"), F.col("component").alias("c"))
+    met = x.join(apart, "key").where((F.col("c") != F.col("component")) & _alike("x", "code"))
+    pairs = met.select(F.least("u", "node").alias("a"), F.greatest("u", "node").alias("b")).distinct()
+    more = _confirmed(materialize(pairs.join(tried, ["a", "b"], "left_anti"), "pairs"), texts, percent)
+    discard(signed, members, apart)
+    return groups if more.isEmpty() else materialize(components(links.unionByName(more)), "components")
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -154,10 +136,10 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("text is not null")
     lines = _lines(docs).where(~F.col("line").rlike(BLANK))
-    signed = materialize(_signatures(lines), "signatures")
-    groups = _groups(signed, lines, percent)
+    texts = materialize(lines.groupBy("node").agg(F.first("line").alias("line"), F.count("*").alias("copies")), "lines")
+    groups = _groups(texts, percent)
     # Only lines that have copies or links can be removed.
-    several = signed.select("node", "copies").join(groups, "node", "left").where("copies > 1 or component is not null")
+    several = texts.select("node", "copies").join(groups, "node", "left").where("copies > 1 or component is not null")
     several = materialize(several.select("node", F.coalesce("component", "node").alias("component")), "groups")
     every = _lines(docs).select("place", "node", F.col("line").rlike(BLANK).alias("blank"))
     placed = materialize(every.join(several, "node", "left").drop("node"), "places")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -134,3 +135,22 @@ def test_repeated_lines_keep_the_first(spark, odd_docs, no_docs):
     assert texts == {1: rows[1][1], 2: "", 3: "own text of three", 4: None, 5: ""}
     assert without_repeated_lines(odd_docs).count() == odd_docs.count()
     assert repeated_lines(no_docs).count() == without_repeated_lines(no_docs).count() == 0
+
+
+def test_repeated_lines_match_brute_force(spark):
+    """Lines in chains and large groups of near copies, and repetitive lines
+    of one shingle set but different lengths."""
+    rng = random.Random(11)
+    lines = []
+    for _ in range(12):
+        base = list("".join(rng.choice("abcdefgh ") for _ in range(120)))
+        for _ in range(25):
+            lines.append("".join(base))
+            base[rng.randrange(120)] = rng.choice("xyz")
+    lines += ["ab " * n for n in (10, 40, 300)] + ["abcd", "abce", "abcdef", "z"]
+    rng.shuffle(lines)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    sets = [{x[i : i + 5] for i in range(max(1, len(x) - 4))} for x in lines]
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    first = groups(range(len(sets)), links)
+    assert {r.doc_id: r.n_removed for r in repeated_lines(docs).collect()} == {k: int(k != g) for k, g in first.items()}
