@@ -3,8 +3,9 @@
 One hash function orders all shingles; a document's sketch is its smallest
 ``SKETCH`` hashes. Inverted lists of retained values bring documents together,
 the sketch of their union estimates their similarity, and links are confirmed
-on the full shingle sets. Documents with equal sets are one node throughout,
-so that exact copies never form pairs.
+on the full shingle sets. Long lists are read only in part; documents that they
+leave unconnected are then searched exactly by their rarest shingles. Documents
+with equal sets are one node throughout, so that exact copies never form pairs.
 """
 
 from __future__ import annotations
@@ -21,9 +22,13 @@ from ledgerline.llm.words import keep_versions, lower_ascii, positions, words
 from ledgerline.plans.workspace import discard, materialize
 
 #: Hashes kept per document; values in a row that make a key of the lists;
-#: neighbours with which a member of a list is compared in the first reading
-#: and in later ones.
-SKETCH, RUN, FIRST_NEAR, NEAR = 48, 3, 1, 6
+#: neighbours with which a member of a list is compared.
+SKETCH, RUN, NEAR = 48, 3, 1
+#: Shingles read to learn which are common, and how often a common one occurs
+#: among them. This only sets the order of the search, not what it finds.
+SAMPLE, COMMON = 4_000_000, 16
+#: Members of a long list that one part of it compares with all others.
+PART = 1_000
 
 
 def shingle_set(w: Column, width: int) -> Column:
@@ -46,7 +51,7 @@ def _with_sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _postings(sets: DataFrame) -> DataFrame:
-    """An entry for each run of retained values: key, following value, node, n.
+    """An entry for each run of retained values: key, node, n.
 
     At a similarity of 0.8 two sketches share a run of three but for about
     one pair in ten million. Where the sketch is the whole set, runs wrap
@@ -55,14 +60,9 @@ def _postings(sets: DataFrame) -> DataFrame:
     s = F.col("sketch")
     m = F.size(s)
     starts = positions(0, F.when(F.col("n") <= SKETCH, m - 1).otherwise(m - RUN))
-    entry = F.transform(
-        starts,
-        lambda i: F.struct(
-            F.xxhash64(*[s[(i + k) % m] for k in range(RUN)]).alias("key"), s[(i + RUN) % m].alias("after")
-        ),
-    )
+    entry = F.transform(starts, lambda i: F.xxhash64(*[s[(i + k) % m] for k in range(RUN)]))
     # Different sets of fewer than four shingles are never similar enough.
-    return sets.where("n >= 4").select(F.inline(entry), "node", "n")
+    return sets.where("n >= 4").select(F.explode(entry).alias("key"), "node", "n")
 
 
 def _read_lists(batches: Iterator[pa.RecordBatch], least: float, near: int) -> Iterator[pa.RecordBatch]:
@@ -115,15 +115,16 @@ def _read_lists(batches: Iterator[pa.RecordBatch], least: float, near: int) -> I
         held = {c: x[c][-near:] for c in names}
 
 
-def _candidates(entries: DataFrame, order: Column, similarity: float, near: int = NEAR) -> DataFrame:
+def _candidates(entries: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) and names of long lists (key, NULL) from list entries.
 
     Lists are dealt by key and order together, so that one with very many
-    members spreads over tasks."""
+    members spreads over tasks. All have one order: the members of a large
+    group meet the same few others everywhere."""
     # The size limit leaves room for rounding; links are confirmed exactly.
-    dealt = entries.withColumn("order", order).repartitionByRange("key", "order").sortWithinPartitions("key", "order")
-    read = dealt.select("key", "node", F.col("n").cast("long").alias("n"), "component").mapInArrow(
-        lambda batches: _read_lists(batches, similarity - 1e-9, near), "a bigint, b bigint"
+    dealt = entries.withColumn("order", F.xxhash64("node")).repartitionByRange("key", "order").sortWithinPartitions("key", "order")
+    read = dealt.select("key", "node", F.col("n").cast("long").alias("n"), F.col("node").alias("component")).mapInArrow(
+        lambda batches: _read_lists(batches, similarity - 1e-9, NEAR), "a bigint, b bigint"
     )
     return materialize(read.distinct(), "candidates")
 
@@ -158,6 +159,72 @@ def _crossing(pairs: DataFrame, labels: DataFrame) -> DataFrame:
     return pairs.join(a, "a", "left").join(b, "b", "left").where(own).drop("ca", "cb")
 
 
+def _rarest(batches: Iterator[pa.RecordBatch], common: np.ndarray, counts: np.ndarray, percent: int) -> Iterator[pa.RecordBatch]:
+    """The shingles of each set (node, component, set) of which two similar
+    sets always share one: with all shingles in one order, the rarest first,
+    all but ``percent`` of the set, and one more. ``rest`` is how many of the
+    set's shingles come from there on."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 256):
+            batch = whole.slice(at, 256)
+            n = batch.column(2).value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+            values = batch.column(2).flatten().to_numpy(zero_copy_only=False)
+            row = np.repeat(np.arange(len(n)), n)
+            found = np.searchsorted(common, values)
+            often = np.where(common[found] == values, counts[found], 0)
+            rest = n[row] - (np.arange(len(row)) - (np.cumsum(n) - n)[row])
+            first = rest >= -(-percent * n // 100)[row]
+            values, row, rest = values[np.lexsort((values, often, row))][first], row[first], rest[first]
+            node, component = (batch.column(k).to_numpy(zero_copy_only=False)[row] for k in (0, 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (values, node, component, n[row], rest)], ["key", "node", "component", "n", "rest"]
+            )
+
+
+def _unconnected_pairs(full: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of sets (node, component, set) of different components
+    that may be similar enough; no pair that is gets lost.
+
+    Similar sets share one of their rarest shingles, and at the first they
+    share, enough must be left of both. In each list of sets with such a
+    shingle, members outside the list's largest component meet all members of
+    other components. Long lists are dealt out in parts."""
+    total = full.agg(F.sum(F.size("set"))).first()[0] or 0
+    share = min(1.0, SAMPLE / max(total, 1))
+    sample = full.where(F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(share * 1_000_000))
+    counted = sample.select(F.explode("set").alias("key")).groupBy("key").count().where(F.col("count") >= COMMON).toArrow()
+    # The last value ends the search for values above all common ones.
+    common = np.append(counted["key"].to_numpy(), np.iinfo(np.int64).max)
+    counts = np.append(counted["count"].to_numpy(), 0)
+    order = np.lexsort((-counts, common))
+    common, counts = common[order], counts[order]
+    every = materialize(
+        full.select("node", "component", "set").mapInArrow(
+            lambda batches: _rarest(batches, common, counts, percent), "key bigint, node bigint, component bigint, n bigint, rest bigint"
+        ),
+        "rarest",
+    )
+    several = every.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    apart = materialize(every.join(several.select("key"), "key", "left_semi"), "apart")
+    discard(every)
+    lists = apart.groupBy("key", "component").count().groupBy("key").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.ceil(F.sum("count") / PART).cast("int").alias("parts"),
+    )
+    members = materialize(apart.join(lists, "key"), "members")
+    x = members.where("component <> largest").select(
+        "key", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"),
+        F.col("node").alias("u"), F.col("component").alias("c"), F.col("n").alias("m"), F.col("rest").alias("left"),
+    )
+    y = members.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    enough = (100 + percent) * F.least("left", "rest") >= percent * (F.col("m") + F.col("n"))
+    once = (F.col("component") == F.col("largest")) | (F.col("u") < F.col("node"))
+    met = x.join(y, ["key", "part"]).where((F.col("c") != F.col("component")) & once & enough)
+    pairs = materialize(met.select(F.least("u", "node").alias("a"), F.greatest("u", "node").alias("b")).distinct(), "pairs")
+    discard(apart, members)
+    return pairs
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates of every row of ``docs`` (doc_id, text).
 
@@ -168,8 +235,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     included, are linked with nothing. Rows that repeat a doc_id are judged
     by their own texts.
 
-    Lists with many members are read again in another order, for members not
-    connected yet, until a reading adds no link.
+    Members of long lists that aren't connected by a first reading are compared
+    in an exact search, so that no link between two groups is lost.
     """
     similarity = percent / 100
     docs = docs.select("doc_id", "text")
@@ -182,42 +249,39 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "sets",
     )
     entries = materialize(_postings(sets), "entries")
-    # One order in all lists: the members of a large group meet the same few others everywhere.
-    read = _candidates(entries.withColumn("component", F.col("node")), F.xxhash64("node"), similarity, FIRST_NEAR)
+    read = _candidates(entries, similarity)
     long_lists = read.where("b is null").select(F.col("a").alias("key"))
     kept = materialize(entries.join(long_lists, "key", "left_semi"), "long_lists")
     discard(entries)
-    links, labels, reading = None, None, 0
-    while True:
-        pairs = materialize(_estimated(read.where("b is not null"), sets, similarity), "pairs")
-        discard(read)
-        ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-        texts = sets.join(ends, "node", "left_semi").select("doc_id", F.col("node").alias("wanted"))
-        full = materialize(
-            _with_sets(docs.join(texts.select("doc_id").distinct(), "doc_id", "left_semi"), width)
-            .join(ends, "node", "left_semi").dropDuplicates(["node"]).select("node", "set"),
-            "full_sets",
-        )
-        # Each document's likeliest partner first; most other pairs are then connected.
-        best = pairs.groupBy("b").agg(F.max_by("a", F.struct("share", "a")).alias("a")).select("a", "b")
-        before = links
-        found = materialize(_confirmed(best, full, percent), "links")
-        links = found if links is None else links.unionByName(found)
+
+    def full_sets(nodes: DataFrame) -> DataFrame:
+        texts = sets.join(nodes, "node", "left_semi").select("doc_id")
+        found = _with_sets(docs.join(texts.distinct(), "doc_id", "left_semi"), width).join(nodes, "node", "left_semi")
+        return materialize(found.dropDuplicates(["node"]).select("node", "set"), "full_sets")
+
+    pairs = materialize(_estimated(read.where("b is not null"), sets, similarity), "pairs")
+    discard(read)
+    full = full_sets(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    # Each document's likeliest partner first; most other pairs are then connected.
+    best = pairs.groupBy("b").agg(F.max_by("a", F.struct("share", "a")).alias("a")).select("a", "b")
+    links = materialize(_confirmed(best, full, percent), "links")
+    labels = materialize(components(links), "components")
+    more = materialize(_confirmed(_crossing(pairs.select("a", "b"), labels), full, percent), "links")
+    if not more.isEmpty():
+        links = links.unionByName(more)
         labels = materialize(components(links), "components")
-        more = materialize(_confirmed(_crossing(pairs.select("a", "b"), labels), full, percent), "links")
+    discard(full, pairs)
+
+    labelled = kept.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
+    rest = materialize(labelled.join(apart, "key", "left_semi").select("node", "component").distinct(), "unconnected")
+    if not rest.isEmpty():
+        full = full_sets(rest.select("node"))
+        pairs = _unconnected_pairs(full.join(rest, "node"), percent)
+        more = materialize(_confirmed(_estimated(pairs, sets, similarity), full, percent), "links")
         if not more.isEmpty():
-            links = links.unionByName(more)
-            labels = materialize(components(links), "components")
+            labels = materialize(components(links.unionByName(more)), "components")
         discard(full, pairs)
-        if before is not None and found.isEmpty() and more.isEmpty():
-            break
-        reading += 1
-        labelled = kept.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        apart = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-        rest = materialize(labelled.join(apart, "key", "left_semi"), "unconnected")
-        if rest.isEmpty():
-            break
-        read = _candidates(rest, F.xxhash64("after", "node", F.lit(reading)), similarity)
     label = all_rows.select("doc_id", "version", "node", "n").join(labels, "node", "left").withColumn(
         "component", F.when(F.col("n") > 0, F.coalesce("component", "node"))
     )

@@ -126,6 +126,16 @@ def test_one_large_group_of_near_copies(spark):
     assert {x.component_id for x in r} == {0} and sum(x.kept for x in r) == 1
 
 
+def test_near_copies_are_found_among_many_with_the_same_passage(spark):
+    """Thousands of texts hold one passage; two of them have little else."""
+    passage = [f"p{i}" for i in range(270)]
+    rows = [(i, " ".join(passage + [f"d{i}w{k}" for k in range(90)])) for i in range(3_000)]
+    for i in (704, 705):
+        rows[i] = (i, " ".join(passage + [f"d{i}w{k}" for k in range(30)]))
+    r = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=2).collect()
+    assert {x.doc_id: x.component_id for x in r if not x.kept} == {705: 704}
+
+
 def test_repeated_lines_keep_the_first(spark, odd_docs, no_docs):
     line = "a long line of words that many documents share with each other today"
     rows = [(3, f"{line}\nown text of three"), (1, f"first own text\n\n{line}"), (2, line.replace("today", "todaY")), (4, None), (5, "")]
