@@ -22,9 +22,10 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Runs that the models judge; they must hold a digit and a letter.
-RUN = re.compile(r"[A-Za-z0-9+_=-]{20,}")
-LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+_=-"
+#: Runs that the models judge, and their parts between slashes; they must hold
+#: a digit and a letter.
+RUN, PART = re.compile(r"[A-Za-z0-9+/_=-]{12,}"), re.compile(r"[A-Za-z0-9+_=-]{12,}")
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
 
 def train(samples: DataFrame) -> np.ndarray:
@@ -39,7 +40,7 @@ def train(samples: DataFrame) -> np.ndarray:
     at = F.explode(F.sequence(F.lit(1), F.greatest(F.length("text") - 1, F.lit(1))))
     pairs = known.select("is_secret", F.col("text"), at.alias("i")).select("is_secret", F.substring("text", F.col("i"), F.lit(2)).alias("pair"))
     counts = np.zeros((2, len(LETTERS), len(LETTERS)))
-    allowed = F.col("pair").rlike("^[A-Za-z0-9+_=-]{2}$")
+    allowed = F.col("pair").rlike("^[A-Za-z0-9+/_=-]{2}$")
     for secret, pair, n in pairs.where(allowed).groupBy("is_secret", "pair").count().collect():
         counts[int(secret), LETTERS.index(pair[0]), LETTERS.index(pair[1])] += n
     single = counts.sum(axis=1, keepdims=True) + 0.5
@@ -62,13 +63,24 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def random_spans(text: str, ratios: np.ndarray, limit: float) -> list[tuple[int, int, int]]:
-    """(start, kind, end) of runs that look random."""
-    return [
-        (m.start(), 3, m.end())
-        for m in RUN.finditer(text)
-        if any(c.isdigit() for c in m[0]) and any(c.isalpha() for c in m[0]) and score(m[0], ratios) > limit
-    ]
+def random_spans(text: str, ratios: np.ndarray, limit: float, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """(start, kind, end) of runs that look random and touch no span in
+    ``taken``. Where a whole run doesn't, as in a path that ends in a key, its
+    parts between slashes are judged."""
+
+    def is_secret(a: int, b: int) -> bool:
+        x = text[a:b]
+        if not (any(c.isdigit() for c in x) and any(c.isalpha() for c in x)):
+            return False
+        return all(b <= s[0] or s[2] <= a for s in taken) and score(x, ratios) > limit
+
+    spans = []
+    for m in RUN.finditer(text):
+        if is_secret(*m.span()):
+            spans.append((m.start(), 3, m.end()))
+        elif "/" in m[0]:
+            spans += [(p.start(), 3, p.end()) for p in PART.finditer(text, *m.span()) if is_secret(*p.span())]
+    return spans
 
 
 def find_secrets(docs: DataFrame, ratios: np.ndarray, limit: float = 4.5) -> DataFrame:
@@ -85,8 +97,7 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, limit: float = 4.5) -> Dat
             for value in batch.column(1):
                 text = value.as_py() or ""
                 base = pattern_spans(text)
-                more = random_spans(text, ratios, limit)
-                free = [s for s in more if all(s[2] <= b[0] or b[2] <= s[0] for b in base)]
+                free = random_spans(text, ratios, limit, base)
                 out.append([{"kind": KINDS[k], "start": a, "end": b} for a, k, b in sorted(base + free)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(element))], ["doc_id", "spans"])
 
@@ -96,14 +107,17 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, limit: float = 4.5) -> Dat
 
 def labelled_runs(docs: DataFrame, most_docs: int = 20_000) -> DataFrame:
     """Labelled samples from documents: values assigned to credential names
-    and digests in base 64 are random, long words of letters are ordinary. At
-    most about ``most_docs`` documents, picked by hash, are read for them."""
+    and digests in base 64 are random; long words of letters are ordinary, and so
+    are paths, made of the words and numbers with which a document begins. At most
+    about ``most_docs`` documents, picked by hash, are read for them."""
     share = min(1.0, most_docs / max(docs.count(), 1))
     part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     assigned = F.regexp_extract_all(
-        "text", F.lit(r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+_=-]{12,})"""), F.lit(1)
+        "text", F.lit(r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_=-]{12,})"""), F.lit(1)
     )
     ordinary = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])([A-Za-z]{8,})(?![A-Za-z0-9])"), F.lit(1))
     secret = part.select(F.explode(assigned).alias("text"), F.lit(True).alias("is_secret"))
     digests = part.select(F.base64(F.unhex(F.sha2(F.col("doc_id").cast("string"), 256))).alias("text"), F.lit(True).alias("is_secret"))
-    return secret.unionByName(digests).unionByName(part.select(F.explode(ordinary).alias("text"), F.lit(False).alias("is_secret")))
+    names = F.regexp_extract_all(F.substring("text", 1, 400), F.lit(r"(?<![A-Za-z0-9])([A-Za-z]{2,}|[0-9]{1,4})(?![A-Za-z0-9])"), F.lit(1))
+    paths = part.select(F.array_join(names, "/").alias("text"), F.lit(False).alias("is_secret"))
+    return secret.unionByName(digests).unionByName(paths).unionByName(part.select(F.explode(ordinary).alias("text"), F.lit(False).alias("is_secret")))
