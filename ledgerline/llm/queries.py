@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.approximate_search import nearest_found
 from ledgerline.llm.lines import repeated_lines
 from ledgerline.llm.mixing import mix
 from ledgerline.llm.near_duplicates import near_duplicates
@@ -48,6 +49,12 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return top_k(vectors, vectors.where("vec_id % 50 = 0"))
 
 
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Twenty near neighbours of every twentieth vector, found by hashing."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet").select("vec_id", F.col("embedding").alias("vec"))
+    return nearest_found(vectors, vectors.where("vec_id % 20 = 0"))
+
+
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates of every document, by pairs of words."""
     return near_duplicates(documents(spark, folder), width=2)
