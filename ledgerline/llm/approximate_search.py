@@ -7,18 +7,18 @@ vector then lies nearest, with its sign, is its bucket. Each table has a
 rotation of its own. A query probes the buckets that promise most of its
 neighbours in every table; all it collects there is scored exactly.
 
-The index is dealt in blocks by hash, not by bucket, so that a bucket with a
-large share of all vectors is spread like any other. Queries and blocks meet on
-a grid of tasks.
+The index is dealt by hash, not by bucket, so that a bucket with a large share of
+all vectors is spread like any other. Queries and candidates meet in the cells of
+a grid, each with a bounded part of both.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +26,9 @@ from pyspark.sql import functions as F
 #: table are to reach. On random vectors two tables together reach about 97%.
 TABLES, SHARE = 2, 0.85
 
-#: Candidates and queries in a block.
+#: Candidates and queries that are scored at a time, and that a cell holds at most.
 CANDIDATES, QUERIES = 8192, 1024
-
-_BLOCK = "d bigint, ids binary, x binary"
+CELL = 32_768
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -128,22 +127,13 @@ def nearest_in_block(q: np.ndarray, ids: np.ndarray, x: np.ndarray, longest: flo
     return np.concatenate(queries), np.concatenate(found), np.concatenate(exact)
 
 
-def _blocks(rows: DataFrame, size: int) -> DataFrame:
-    """Vectors packed in rows of up to ``size``, one number of components each."""
-
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, vec = batch.column(0).to_numpy(zero_copy_only=False), batch.column(1)
-            flat, length = vec.flatten().to_numpy(zero_copy_only=False), vec.value_lengths().to_numpy()
-            start = np.cumsum(length) - length
-            for d in np.unique(length):
-                same = np.flatnonzero(length == d)
-                for own in np.split(same, range(size, len(same), size)):
-                    x = flat[start[own][:, None] + np.arange(d)]
-                    columns = [pa.array([int(d)]), pa.array([ids[own].astype("<i8").tobytes()]), pa.array([x.astype("<f8").tobytes()])]
-                    yield pa.RecordBatch.from_arrays(columns, ["d", "ids", "x"])
-
-    return rows.select("vec_id", "vec").mapInArrow(packed, _BLOCK)
+def _by_length(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Ids and vectors for each number of components."""
+    rows = rows.combine_chunks()
+    ids, vec = rows["vec_id"].to_numpy(), pc.list_value_length(rows["vec"]).to_numpy()
+    flat, start = pc.list_flatten(rows["vec"]).to_numpy(), np.cumsum(vec) - vec
+    own = {int(d): np.flatnonzero(vec == d) for d in np.unique(vec)}
+    return {d: (ids[at], flat[start[at][:, None] + np.arange(d)]) for d, at in own.items()}
 
 
 def nearest_found(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = TABLES, share: float = SHARE) -> DataFrame:
@@ -170,31 +160,32 @@ def nearest_found(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: i
     distinct = wanted.withColumn("copy", F.row_number().over(same)).where("copy = 1")
     asked = wanted.count()
 
-    # Cells of the grid: enough for all cores, and for 64 pairs of blocks each.
-    down, across = max(1, -(-n // CANDIDATES)), max(1, -(-asked // QUERIES))
-    cells = max(2 * vectors.sparkSession.sparkContext.defaultParallelism, down * across // 64)
-    high = min(down, max(1, round(math.sqrt(cells * down / across))))
-    wide = min(across, -(-cells // high))
+    # The grid has cells for all cores and for all rows; the longer side gets more parts.
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    high = max(-(-n // CELL), round(math.sqrt(2 * cores * n / max(asked, 1))), 1)
+    wide = max(-(-asked // CELL), -(-2 * cores // high))
     cut = _cut(min(1.0, (k + 1) / max(n, 1)))
 
-    def dealt(blocks: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
+    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
+        part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
         every = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
-        return blocks.withColumn(own, F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int")).withColumn(other, every)
-
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                as_rows = lambda b: np.frombuffer(b, "<f8").reshape(-1, row["d"])
-                q_ids, ids = np.frombuffer(row["q_ids"], "<i8"), np.frombuffer(row["ids"], "<i8")
-                i, found, score = nearest_in_block(as_rows(row["q"]), ids, as_rows(row["x"]), longest, cut, k + 1, tables, share)
-                yield pa.RecordBatch.from_arrays([pa.array(q_ids[i]), pa.array(found), pa.array(score)], ["asked", "vec_id", "score"])
-
-    spread = index.repartition(down, "vec_id")
-    left = dealt(_blocks(spread, CANDIDATES), "r", high, "c", wide).repartition(high * wide, "d", "r", "c")
-    right = dealt(_blocks(distinct.repartition(across, "vec_id"), QUERIES), "c", wide, "r", high)
-    right = right.select("d", "r", "c", F.col("ids").alias("q_ids"), F.col("x").alias("q")).repartition(high * wide, "d", "r", "c")
-    pairs = left.join(right, ["d", "r", "c"]).select("d", "ids", "x", "q_ids", "q")
-    best = pairs.mapInArrow(scored, "asked bigint, vec_id bigint, score double")
+        return rows.select("vec_id", "vec", part.alias(own), every.alias(other)).repartition(high * wide, "row", "column")
+
+    def scored(candidates: pa.Table, asking: pa.Table) -> pa.Table:
+        out = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+        index = _by_length(candidates)
+        for d, (q_ids, q) in _by_length(asking).items():
+            ids, x = index.get(d, (q_ids[:0], q[:0]))
+            for c in range(0, len(ids), CANDIDATES):
+                block, block_ids = x[c : c + CANDIDATES], ids[c : c + CANDIDATES]
+                for r in range(0, len(q), QUERIES):
+                    i, found, score = nearest_in_block(q[r : r + QUERIES], block_ids, block, longest, cut, k + 1, tables, share)
+                    out.append((q_ids[r + i], found, score))
+        return pa.table([np.concatenate(c) for c in zip(*out)], ["asked", "vec_id", "score"])
+
+    left = dealt(index, "row", high, "column", wide).groupBy("row", "column")
+    right = dealt(distinct, "column", wide, "row", high).groupBy("row", "column")
+    best = left.cogroup(right).applyInArrow(scored, "asked bigint, vec_id bigint, score double")
 
     order = Window.partitionBy("asked").orderBy(F.col("score").desc(), "vec_id")
     top = best.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
