@@ -2,10 +2,11 @@
 
 from ledgerline.functions.dates import parse_order_date, utc_day
 from ledgerline.functions.money import exact_sum, r2, rounded_mean, rounded_sum, to_exact
-from ledgerline.functions.text import csv_fields, is_utf8, strip_bom_and_cr
+from ledgerline.functions.text import csv_fields, csv_values, is_utf8, strip_bom_and_cr
 
 __all__ = [
     "csv_fields",
+    "csv_values",
     "exact_sum",
     "is_utf8",
     "parse_order_date",

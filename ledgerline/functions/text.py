@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # repeats keep the matcher's stack flat for fields of any length.
 _CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
+_CSV_VALUE = r',("[^"]*+(?:""[^"]*+)*+(?:"|$)|[^,]*)'
+
 
 def is_utf8(b: Column) -> Column:
     """True when binary data is valid UTF-8 (NULL stays NULL)."""
@@ -35,3 +37,13 @@ def csv_fields(text: Column) -> Column:
             F.replace(F.substring(f, 2, F.greatest(F.length(f) - 2, F.lit(0))), F.lit('""'), F.lit('"')),
         ).otherwise(f),
     )
+
+
+def csv_values(line: Column) -> Column:
+    """The fields of a data line: NULL where a field is empty, empty text where
+    it is a pair of quotes. A quote left open reaches to the end of the line."""
+    plain = F.transform(F.split(line, ",", -1), lambda f: F.nullif(f, F.lit("")))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_VALUE), 1)
+    inner = lambda f: F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    quoted = F.transform(raw, lambda f: F.when(f.rlike(r'(?s)^".*"$'), inner(f)).otherwise(F.nullif(f, F.lit(""))))
+    return F.when(line.contains('"'), quoted).otherwise(plain)

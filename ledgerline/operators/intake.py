@@ -56,22 +56,29 @@ def validate_objects(
     prefix: str = LANDING_PREFIX,
     required: Sequence[str] = REQUIRED_COLUMNS,
 ) -> DataFrame:
-    """One verdict per landing object; the first failing check decides.
+    """One verdict per landing object, from the listing and the lines of
+    ``rows`` that could not be split."""
+    bad = unreadable_lines(rows)
+    o = objects.select("object_id", "object_key", "size_bytes", "header").join(bad, "object_id", "left")
+    return verdicts(o.withColumn("unreadable", F.coalesce("bad_line_invalid_utf8", F.lit(False))), prefix, required)
+
+
+def verdicts(
+    objects: DataFrame, prefix: str = LANDING_PREFIX, required: Sequence[str] = REQUIRED_COLUMNS
+) -> DataFrame:
+    """One verdict per row of ``objects`` (object_id, object_key, size_bytes,
+    header, unreadable); the first failing check decides.
 
     1. key outside ``prefix`` (case-sensitive): 200 ignored
     2. key not ending in ``.csv`` in any case: 400 wrong_type
     3. zero bytes: 400 empty
-    4. header or any unsplittable line not valid UTF-8: 500 unreadable
+    4. header or any line not valid UTF-8: 500 unreadable
     5. header lacks a required name: 400 missing_columns
     6. otherwise 200 accepted, with raw key ``raw/<base name>``
     """
-    bad = unreadable_lines(rows)
-    o = objects.select("object_id", "object_key", "size_bytes", "header").join(bad, "object_id", "left")
     key = F.col("object_key")
     missing = missing_required(header_names(F.col("header")), required)
-    unreadable = (~F.coalesce(is_utf8(F.col("header")), F.lit(True))) | F.coalesce(
-        F.col("bad_line_invalid_utf8"), F.lit(False)
-    )
+    unreadable = ~F.coalesce(is_utf8(F.col("header")), F.lit(True)) | F.col("unreadable")
     reason = (
         F.when(~key.startswith(prefix), F.lit(IGNORED))
         .when(~F.lower(key).endswith(".csv"), F.lit(WRONG_TYPE))
@@ -80,7 +87,7 @@ def validate_objects(
         .when(F.size(missing) > 0, F.lit(MISSING_COLUMNS))
         .otherwise(F.lit(ACCEPTED))
     )
-    v = o.withColumn("reason", reason)
+    v = objects.withColumn("reason", reason)
     status = (
         F.when(F.col("reason").isin(IGNORED, ACCEPTED), F.lit(200))
         .when(F.col("reason") == UNREADABLE, F.lit(500))
@@ -99,12 +106,12 @@ def validate_objects(
     )
 
 
-def accepted(verdicts: DataFrame) -> DataFrame:
+def accepted(judged: DataFrame) -> DataFrame:
     """Accepted verdicts only: ``object_id`` and ``raw_key``."""
-    return verdicts.where(F.col("reason") == ACCEPTED).select("object_id", "raw_key")
+    return judged.where(F.col("reason") == ACCEPTED).select("object_id", "raw_key")
 
 
-def admit_rows(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
+def admit_rows(rows: DataFrame, judged: DataFrame) -> DataFrame:
     """Order rows of accepted objects, unchanged, with their raw-zone name.
 
     An inner equi-join on ``object_id``: the accepted listing is about a
@@ -113,4 +120,4 @@ def admit_rows(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     partition) when it is not.
     """
     cols = [*ORDER_FIELDS.fieldNames(), "object_id", "bad_line"]
-    return rows.select(*cols).join(accepted(verdicts), "object_id").select(*cols, "raw_key")
+    return rows.select(*cols).join(accepted(judged), "object_id").select(*cols, "raw_key")

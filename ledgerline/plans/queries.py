@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, customers, notifications, objects, reports
 from ledgerline.operators.summary import monthly_summary, preview, top_summary
-from ledgerline.plans import jobs, upsert
+from ledgerline.plans import file_jobs, jobs, upsert
 from ledgerline.plans.pipeline import from_tables
 from ledgerline.plans.workspace import new_run_folder
-from ledgerline.sources.tables import read_landing_objects, read_order_rows, read_upload_events
+from ledgerline.sources.csv_files import land_files
+from ledgerline.sources.tables import read_landing_files, read_landing_objects, read_order_rows, read_upload_events
 from ledgerline.sources.zones import Zones, write_parquet
 
 # ---------------------------------------------------------------- intake
@@ -137,6 +138,35 @@ def curated_upsert_latest_version(spark: SparkSession, folder: str) -> DataFrame
     return upsert.read_upserted(spark, table)
 
 
+# ---------------------------------------------------------------- uploaded files
+
+
+def _landed(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, str, Zones]:
+    """The uploaded files written as files, their folder, and the run's zones."""
+    zones = Zones(new_run_folder(spark, name))
+    return land_files(read_landing_files(spark, folder), zones.landing), zones.landing, zones
+
+
+def validate_csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the verdict of every uploaded file, from its bytes."""
+    return file_jobs.validate_files_job(*_landed(spark, folder, "validate-files"))[0]
+
+
+def csv_landing_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean rows read from the uploaded files, each bound by its own header."""
+    return file_jobs.clean_files_job(*_landed(spark, folder, "file-intake")).processed
+
+
+def csv_landing_to_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stage from the uploaded files to the written summary zone."""
+    return file_jobs.run_files_pipeline(*_landed(spark, folder, "files-to-summary"))
+
+
+def csv_extra_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and net sales for each value of the columns that exporters add."""
+    return file_jobs.extra_columns_job(*_landed(spark, folder, "extra-columns"))
+
+
 # ---------------------------------------------------------------- cleaning figures
 
 

@@ -71,6 +71,15 @@ LANDING_OBJECTS = T.StructType(
     ]
 )
 
+# Uploaded files with their bytes.
+LANDING_FILES = T.StructType(
+    [
+        T.StructField("object_id", T.LongType(), False),
+        T.StructField("object_key", T.StringType(), False),
+        T.StructField("content", T.BinaryType(), False),
+    ]
+)
+
 # Object-change notifications, delivered at least once.
 UPLOAD_EVENTS = T.StructType(
     [

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.schema import LANDING_OBJECTS, ORDER_ROWS, UPLOAD_EVENTS
+from ledgerline.schema import LANDING_FILES, LANDING_OBJECTS, ORDER_ROWS, UPLOAD_EVENTS
 
 
 def _path(folder: str, name: str) -> str:
@@ -25,6 +25,11 @@ def read_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(ORDER_ROWS).parquet(_path(folder, "order_rows"))
 
 
+def read_landing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded files: object id, key and bytes."""
+    return spark.read.schema(LANDING_FILES).parquet(_path(folder, "landing_files"))
+
+
 def read_upload_events(spark: SparkSession, folder: str) -> DataFrame:
     """Object-change notifications as delivered (repeats included)."""
     return spark.read.schema(UPLOAD_EVENTS).parquet(_path(folder, "upload_events"))

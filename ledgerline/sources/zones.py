@@ -25,6 +25,10 @@ class Zones:
     def _p(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{name}"
 
+    @property
+    def landing(self) -> str:
+        return self._p("landing")
+
     @property
     def verdicts(self) -> str:
         return self._p("verdicts")

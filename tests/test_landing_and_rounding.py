@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import rounded_mean, rounded_ratio
 from ledgerline.functions.text import csv_fields
-from ledgerline.plans.jobs import run_pipeline
+from ledgerline.plans.file_jobs import run_files_pipeline
 from ledgerline.schema import ORDER_FIELDS
-from ledgerline.sources.csv_files import read_landing_files
+from ledgerline.sources.csv_files import list_files
 from ledgerline.sources.zones import Zones
 
 
@@ -21,10 +21,9 @@ def test_folder_with_space_empty_file_and_invalid_bytes(spark, tmp_path):
     (folder / "zero.csv").write_bytes(b"")
     # Made-up corrupt byte in a text field.
     (folder / "bytes.csv").write_bytes(f"{header}\n{line.format(3)}\n{line.format(4)}".encode().replace(b"4,5/1/2024,5,Books", b"4,5/1/2024,5,Bo\xffks"))
-    objects, rows = read_landing_files(spark, str(folder))
     zones = Zones(str(tmp_path / "zones"))
-    summary = run_pipeline(objects, rows, zones, table="orders_from_csv_test")
-    verdicts = {r.object_key: r.reason for r in objects.join(spark.read.parquet(zones.verdicts).select("object_id", "reason"), "object_id").collect()}
+    summary = run_files_pipeline(list_files(spark, str(folder)), str(folder), zones)
+    verdicts = {r.object_key: r.reason for r in spark.read.parquet(zones.verdicts).collect()}
     assert set(verdicts) == {"landing/with space+1.csv", "landing/zero.csv", "landing/bytes.csv"}
     assert verdicts["landing/with space+1.csv"] == "accepted"
     assert verdicts["landing/zero.csv"] != "accepted" and verdicts["landing/bytes.csv"] != "accepted"
