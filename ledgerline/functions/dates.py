@@ -28,6 +28,14 @@ def parse_order_date(c: Column, fmt: str = ORDER_DATE_FORMAT) -> Column:
     return parsed
 
 
+def parse_known_date(c: Column) -> Column:
+    """Parse order date text in any format that exporters are known to write:
+    M/d/yyyy, or MM-dd-yyyy and yyyy-MM-dd with all digits and no spaces."""
+    us = F.when(c.rlike("^[0-9]{2}-[0-9]{2}-[0-9]{4}$"), F.try_to_date(c, "MM-dd-yyyy"))
+    iso = F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.coalesce(parse_order_date(c), us, iso)
+
+
 def utc_day(ts: Column) -> Column:
     """UTC calendar day of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))

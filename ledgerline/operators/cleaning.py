@@ -29,12 +29,12 @@ def any_missing(fields: Sequence[str] = FIELDS) -> Column:
     return reduce(lambda a, b: a | b, checks)
 
 
-def first_failure() -> Column:
+def first_failure(min_quantity: int = 1) -> Column:
     """Name of the first cleaning rule a row breaks, NULL if it passes all."""
     rating = F.col("customer_rating")
     return (
         F.when(any_missing(), F.lit("null"))
-        .when(F.col("quantity") <= 0, F.lit("quantity"))
+        .when(F.col("quantity") < min_quantity, F.lit("quantity"))
         .when(F.col("revenue") < 0, F.lit("revenue"))
         .when(F.col("unit_price") <= 0, F.lit("unit_price"))
         .when((rating < 0) | (rating > 5), F.lit("rating"))

@@ -7,7 +7,9 @@ All expressions are built-in and run inside one whole-stage-codegen stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import parse_order_date
@@ -27,12 +29,14 @@ def enrich(
     fast: int = FAST_DAYS,
     medium: int = MEDIUM_DAYS,
     carry: tuple[str, ...] = (),
+    parse: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Curated rows: the order fields with ``order_date`` parsed (NULL when it
     does not parse; the row stays) and the nine derived columns, after any
-    ``carry`` columns passed through unchanged (an object id, say)."""
+    ``carry`` columns passed through unchanged (an object id, say). ``parse``
+    reads dates instead of ``date_format`` where given."""
     c = F.col
-    out = clean.withColumns({"order_date": parse_order_date(c("order_date"), date_format)})
+    out = clean.withColumns({"order_date": parse(c("order_date")) if parse else parse_order_date(c("order_date"), date_format)})
     out = out.withColumns({"gross_amount": r2(c("quantity") * c("unit_price"))})
     out = out.withColumns({"discount_amount": r2(c("gross_amount") * c("discount"))})
     out = out.withColumns({"net_amount": r2(c("gross_amount") - c("discount_amount"))})

@@ -10,19 +10,29 @@ written.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleaning, customers, notifications, objects, reports
+from ledgerline.operators import cleaning, customers, history, notifications, objects, reports
 from ledgerline.operators.summary import monthly_summary, preview, top_summary
-from ledgerline.plans import file_jobs, jobs, upsert
+from ledgerline.plans import file_jobs, incremental, jobs, upsert, zone_changes
 from ledgerline.plans.pipeline import from_tables
-from ledgerline.plans.workspace import new_run_folder
+from ledgerline.plans.workspace import materialize, new_run_folder
 from ledgerline.sources.csv_files import land_files
 from ledgerline.sources.tables import read_landing_files, read_landing_objects, read_order_rows, read_upload_events
-from ledgerline.sources.zones import Zones, write_parquet
+from ledgerline.sources.zones import Zones, publish_table, write_parquet, write_partitioned, write_report
+
+#: Uploads from this time on count as new where a query takes in two batches.
+BOOKMARK = datetime(2024, 1, 1, tzinfo=timezone.utc)
+
+
+def _own_table(name: str) -> str:
+    """A catalog name for one run, so that runs don't replace each other's tables."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
 
 # ---------------------------------------------------------------- intake
 
@@ -76,7 +86,7 @@ def monthly_sales_summary(spark: SparkSession, folder: str) -> DataFrame:
 def landing_to_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Run every stage from landing objects to the written summary zone."""
     zones = Zones(new_run_folder(spark, "pipeline"))
-    return jobs.run_pipeline(read_landing_objects(spark, folder), read_order_rows(spark, folder), zones)
+    return jobs.run_pipeline(read_landing_objects(spark, folder), read_order_rows(spark, folder), zones, _own_table(jobs.CURATED_TABLE))
 
 
 def register_curated_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,7 +96,7 @@ def register_curated_table(spark: SparkSession, folder: str) -> DataFrame:
     zones = Zones(new_run_folder(spark, "register"))
     jobs.clean_job(p.raw, zones, keep_quarantine=False)
     jobs.enrich_job(spark, zones)
-    table = jobs.register_job(spark, zones)
+    table = jobs.register_job(spark, zones, _own_table(jobs.CURATED_TABLE))
     return table.groupBy("year", "month").agg(F.count(F.lit(1)).alias("rows"))
 
 
@@ -97,7 +107,7 @@ def summary_for_year(spark: SparkSession, folder: str, year: int = 2024) -> Data
     zones = Zones(new_run_folder(spark, "year"))
     jobs.clean_job(p.raw, zones, keep_quarantine=False)
     jobs.enrich_job(spark, zones)
-    table = jobs.register_job(spark, zones)
+    table = jobs.register_job(spark, zones, _own_table(jobs.CURATED_TABLE))
     return monthly_summary(table.where(F.col("year") == F.lit(year)))
 
 
@@ -106,27 +116,38 @@ def adhoc_sql_over_zones(spark: SparkSession, folder: str) -> DataFrame:
     an analyst's SQL question over them: each region's share of final sales
     per year, from the summary table, with the curated table's line count."""
     zones = Zones(new_run_folder(spark, "sql"))
-    jobs.run_pipeline(read_landing_objects(spark, folder), read_order_rows(spark, folder), zones)
-    spark.read.parquet(zones.summary).createOrReplaceTempView(jobs.SUMMARY_TABLE)
+    lines, sales = _own_table(jobs.CURATED_TABLE), _own_table(jobs.SUMMARY_TABLE)
+    summary = jobs.run_pipeline(read_landing_objects(spark, folder), read_order_rows(spark, folder), zones, lines)
+    publish_table(summary, sales, f"{zones.root}/tables")
     return spark.sql(
         f"""
         SELECT s.year, s.region, s.final_sales, s.final_sales / t.total AS share, c.lines
         FROM (SELECT year, region, round(sum(final_sales), 2) AS final_sales
-              FROM {jobs.SUMMARY_TABLE} GROUP BY year, region) s
-        JOIN (SELECT year, sum(final_sales) AS total FROM {jobs.SUMMARY_TABLE} GROUP BY year) t
+              FROM {sales} GROUP BY year, region) s
+        JOIN (SELECT year, sum(final_sales) AS total FROM {sales} GROUP BY year) t
           ON s.year <=> t.year
-        JOIN (SELECT year, count(*) AS lines FROM {jobs.CURATED_TABLE} GROUP BY year) c
+        JOIN (SELECT year, count(*) AS lines FROM {lines} GROUP BY year) c
           ON s.year <=> c.year
         """
     )
 
 
+def register_summary_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the monthly summary as a catalog table and total it per year."""
+    table = _own_table(jobs.SUMMARY_TABLE)
+    publish_table(monthly_sales_summary(spark, folder), table, f"{new_run_folder(spark, 'tables')}/{table}")
+    total = "CAST(round(sum(CAST({0} AS DECIMAL(26, 6))), 2) AS DOUBLE) AS {0}".format
+    return spark.sql(
+        f"SELECT year, count(*) AS summary_rows, {total('total_revenue')}, {total('final_sales')} FROM {table} GROUP BY year"
+    )
+
+
 def incremental_clean_since_bookmark(spark: SparkSession, folder: str) -> DataFrame:
     """Clean objects uploaded before the bookmark, then merge in those
     uploaded since; the processed zone ends equal to a full rebuild."""
     zones = Zones(new_run_folder(spark, "incremental"))
     lo, rows = read_landing_objects(spark, folder), read_order_rows(spark, folder)
-    jobs.incremental_clean(lo, rows, zones, until=datetime(2024, 1, 1, tzinfo=timezone.utc))
+    jobs.incremental_clean(lo, rows, zones, until=BOOKMARK)
     return jobs.incremental_clean(lo, rows, zones)
 
 
@@ -138,6 +159,54 @@ def curated_upsert_latest_version(spark: SparkSession, folder: str) -> DataFrame
     return upsert.read_upserted(spark, table)
 
 
+def incremental_summary_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Take in uploads before the bookmark, then those since; return the
+    summary rows that the second run added or changed."""
+    zones = Zones(new_run_folder(spark, "summary-changes"))
+    lo, rows = read_landing_objects(spark, folder), read_order_rows(spark, folder)
+    incremental.take_in_uploads(lo, rows, zones, "first", until=BOOKMARK)
+    return incremental.take_in_uploads(lo, rows, zones, "second", since=BOOKMARK)
+
+
+# ---------------------------------------------------------------- changing zones
+
+
+def erase_customer(spark: SparkSession, folder: str, customer_id: int = 100000) -> DataFrame:
+    """Write all zones, erase one customer from them and account for it."""
+    p = from_tables(spark, folder)
+    zones = Zones(new_run_folder(spark, "erase"))
+    zone_changes.write_by_customer(p.raw, zones.raw)
+    tagged = materialize(cleaning.tag_rows(spark.read.parquet(zones.raw)))
+    zone_changes.write_by_customer(cleaning.quarantine(tagged), zones.quarantine)
+    zone_changes.write_by_customer(cleaning.clean_rows(tagged), zones.processed)
+    jobs.enrich_job(spark, zones)
+    account = zone_changes.erase_customer(spark, zones, customer_id)
+    jobs.summary_job(spark, zones)
+    return account
+
+
+def repair_unparsed_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the curated zone, move rows with other date formats to their month,
+    and refresh the summary; return the repaired zone."""
+    zones = Zones(new_run_folder(spark, "dates"))
+    jobs.clean_job(from_tables(spark, folder).raw, zones, keep_quarantine=False)
+    jobs.enrich_job(spark, zones)
+    repaired = zone_changes.repair_dates(spark, zones)
+    jobs.summary_job(spark, zones)
+    return repaired
+
+
+def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean with a quarantine, then admit rows with quantity 0 from it; return
+    the quality report's counters before and after."""
+    zones = Zones(new_run_folder(spark, "replay"))
+    tagged = materialize(from_tables(spark, folder).tagged)
+    write_parquet(cleaning.clean_rows(tagged), zones.processed)
+    write_partitioned(cleaning.quarantine(tagged), zones.quarantine, ("reason",))
+    write_report(cleaning.quality_report(tagged), zones.report)
+    return zone_changes.replay_quarantine(spark, zones, min_quantity=0)
+
+
 # ---------------------------------------------------------------- uploaded files
 
 
@@ -272,6 +341,15 @@ def _curated(spark: SparkSession, folder: str) -> DataFrame:
     return from_tables(spark, folder).curated
 
 
+def sales_restatement_by_upload_month(spark: SparkSession, folder: str) -> DataFrame:
+    p = from_tables(spark, folder)
+    return history.restatement_by_upload_month(p.raw, p.objects)
+
+
+def categories_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return history.categories_bought_together(_curated(spark, folder))
+
+
 def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_region(_curated(spark, folder))
 

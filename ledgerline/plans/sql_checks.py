@@ -614,7 +614,90 @@ COLUMN_PROFILE = _with(
     )
 )
 
+SALES_RESTATEMENT_BY_UPLOAD_MONTH = _with(
+    """
+SELECT year, month, upload_month, count(*) AS lines_added, round(sum(net), 2)::DOUBLE AS net_sales_added,
+       round(sum(sum(net)) OVER (PARTITION BY year, month ORDER BY upload_month), 2)::DOUBLE AS net_sales_to_date
+FROM known GROUP BY year, month, upload_month""",
+    f"""first_upload AS (
+  SELECT {_FIELDS}, date_trunc('month', min(o.uploaded_at) AT TIME ZONE 'UTC')::DATE AS upload_month
+  FROM raw JOIN landing_objects o USING (object_id) WHERE ({_FAILURE}) IS NULL GROUP BY {_FIELDS}
+),
+known AS (
+  SELECT year(d) AS year, month(d) AS month, upload_month, {_dec('gross - ' + _r2('gross * discount'))}::DECIMAL(38,2) AS net
+  FROM (SELECT *, {_PARSED_DATE} AS d, {_r2('quantity * unit_price')} AS gross FROM first_upload) WHERE d IS NOT NULL
+)""",
+)
+
+CATEGORIES_BOUGHT_TOGETHER = _with(
+    """
+SELECT a.product_category AS category_a, b.product_category AS category_b, count(*) AS orders_together,
+       count(*) / any_value(na.n) AS share_of_a, count(*) / any_value(nb.n) AS share_of_b,
+       count(*) * (SELECT count(DISTINCT order_id) FROM held) / (any_value(na.n)::DOUBLE * any_value(nb.n)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_category < b.product_category
+JOIN per_category na ON na.product_category = a.product_category
+JOIN per_category nb ON nb.product_category = b.product_category
+GROUP BY 1, 2""",
+    """held AS (SELECT DISTINCT order_id, product_category FROM curated),
+per_category AS (SELECT product_category, count(*) AS n FROM held GROUP BY 1)""",
+)
+
+_KNOWN_DATE = f"""coalesce({_PARSED_DATE},
+  CASE WHEN regexp_full_match(order_date, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}')
+       THEN try_strptime(order_date, '%m-%d-%Y')::DATE
+       WHEN regexp_full_match(order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+       THEN try_strptime(order_date, '%Y-%m-%d')::DATE END)"""
+
+REPAIR_UNPARSED_DATES = ENRICH_ORDERS.replace(_PARSED_DATE, _KNOWN_DATE)
+
+# Rule counters under the old rules and with quantity 0 allowed, side by side.
+QUARANTINE_REPLAY = f"""
+SELECT counter, before::BIGINT AS before, after::BIGINT AS after, (after - before)::BIGINT AS change
+FROM ({DATA_QUALITY_REPORT}) b, ({DATA_QUALITY_REPORT.replace("quantity <= 0", "quantity < 0")}) a, LATERAL (VALUES
+  ('Rows Read', b.rows_read, a.rows_read),
+  ('Duplicate Rows Removed', b.duplicate_rows_removed, a.duplicate_rows_removed),
+  ('Null Rows Removed', b.null_rows_removed, a.null_rows_removed),
+  ('Invalid Quantity Removed', b.invalid_quantity_removed, a.invalid_quantity_removed),
+  ('Invalid Revenue Removed', b.invalid_revenue_removed, a.invalid_revenue_removed),
+  ('Invalid Unit Price Removed', b.invalid_unit_price_removed, a.invalid_unit_price_removed),
+  ('Invalid Rating Removed', b.invalid_rating_removed, a.invalid_rating_removed),
+  ('Rows Written', b.rows_written, a.rows_written)
+) AS v(counter, before, after)"""
+
+ERASE_CUSTOMER = f"""
+SELECT zone, count(*) AS rows_before, count(*) FILTER (WHERE customer_id = 100000) AS rows_erased,
+       count(*) FILTER (WHERE customer_id IS DISTINCT FROM 100000) AS rows_left
+FROM (
+  SELECT 'raw' AS zone, customer_id FROM ({ADMIT_ACCEPTED_OBJECTS})
+  UNION ALL SELECT 'quarantine', customer_id FROM ({REJECTED_ROWS_QUARANTINE})
+  UNION ALL SELECT 'processed', customer_id FROM ({CLEAN_ORDERS})
+  UNION ALL SELECT 'curated', customer_id FROM ({ENRICH_ORDERS})
+) GROUP BY zone"""
+
+_SUMMARY_BEFORE_2024 = _with(
+    SUMMARY_SELECT, objects="(SELECT * FROM landing_objects WHERE uploaded_at < TIMESTAMPTZ '2024-01-01 00:00:00+00')"
+)
+
+INCREMENTAL_SUMMARY_CHANGES = f"""
+SELECT n.region, n.product_category, n.year, n.month, CASE WHEN o.region IS NULL THEN 'new' ELSE 'changed' END AS change,
+       n.* EXCLUDE (region, product_category, year, month)
+FROM ({MONTHLY_SALES_SUMMARY}) n LEFT JOIN ({_SUMMARY_BEFORE_2024}) o
+  ON n.region = o.region AND n.product_category = o.product_category
+  AND n.year IS NOT DISTINCT FROM o.year AND n.month IS NOT DISTINCT FROM o.month
+WHERE o.region IS NULL OR n IS DISTINCT FROM o"""
+
+REGISTER_SUMMARY_TABLE = f"""
+SELECT year, count(*) AS summary_rows, {_sum('total_revenue')} AS total_revenue, {_sum('final_sales')} AS final_sales
+FROM ({MONTHLY_SALES_SUMMARY}) GROUP BY year"""
+
 STATEMENTS: dict[str, str] = {
+    "sales_restatement_by_upload_month": SALES_RESTATEMENT_BY_UPLOAD_MONTH,
+    "categories_bought_together": CATEGORIES_BOUGHT_TOGETHER,
+    "repair_unparsed_dates": REPAIR_UNPARSED_DATES,
+    "quarantine_replay": QUARANTINE_REPLAY,
+    "erase_customer": ERASE_CUSTOMER,
+    "incremental_summary_changes": INCREMENTAL_SUMMARY_CHANGES,
+    "register_summary_table": REGISTER_SUMMARY_TABLE,
     "column_profile": COLUMN_PROFILE,
     "curated_upsert_latest_version": CURATED_UPSERT_LATEST_VERSION,
     "streaming_notification_dedup": STREAMING_NOTIFICATION_DEDUP,

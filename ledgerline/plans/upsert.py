@@ -11,8 +11,8 @@ A merge takes a batch of uploads, keeps per key the newest version, and lets
 it win only if it is newer than the registered one, so merging the same
 version twice changes nothing. Winning keys get their rows replaced: the
 hash buckets they fall in are rebuilt (rows of superseded versions removed,
-new rows inserted) and rewritten with dynamic partition overwrite; other
-buckets are not touched. Readers join rows to the registry, so a superseded
+new rows inserted) and replaced, as are those of the registry; other buckets are
+not touched. Readers join rows to the registry, so a superseded
 row is never visible even in a bucket left without rows.
 """
 
@@ -20,7 +20,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from ledgerline.operators.cleaning import clean_rows, tag_rows
 from ledgerline.operators.enrichment import enrich
@@ -28,10 +27,12 @@ from ledgerline.operators.intake import ACCEPTED, validate_objects
 from ledgerline.operators.objects import latest_object_versions
 from ledgerline.plans.workspace import materialize
 from ledgerline.schema import CURATED
+from ledgerline.sources.partitions import finish_replacement, partitions_of, read_if_there, replace_partitions, within
 
 c = F.col
 
 KEY = ("bucket", "object_key")
+BUCKET = ("key_bucket",)
 UPSERT_COLUMNS = ("object_id", *CURATED.fieldNames())
 
 
@@ -43,15 +44,6 @@ def _rows_path(table: str) -> str:
     return f"{table.rstrip('/')}/rows"
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def key_bucket(n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*[c(k) for k in KEY]), F.lit(n_buckets)).cast("int")
 
@@ -62,7 +54,7 @@ def merge_uploads(
     """Merge a batch of uploads (landing objects) into the upsert table."""
     spark = objects.sparkSession
     incoming = latest_object_versions(objects).select(*KEY, "object_id", "uploaded_at")
-    registered = _read_or_none(spark, _versions_path(table))
+    registered = read_if_there(spark, _versions_path(table))
     if registered is not None:
         reg = registered.select(
             *[c(k).alias(f"_r_{k}") for k in KEY], c("object_id").alias("_r_id"), c("uploaded_at").alias("_r_at")
@@ -86,35 +78,23 @@ def merge_uploads(
     curated = enrich(clean_rows(tag_rows(raw, by=("object_id",)), by=("object_id",)), carry=("object_id",))
     keyed = curated.join(winners.select("object_id", *KEY), "object_id").withColumn("key_bucket", key_bucket(n_buckets))
 
-    touched = [r[0] for r in winners.select(key_bucket(n_buckets)).distinct().collect()]
-    existing = _read_or_none(spark, _rows_path(table))
-    if existing is not None and touched:
-        kept = existing.where(c("key_bucket").isin(touched)).join(winners.select(*KEY), list(KEY), "left_anti")
-        rebuilt = kept.unionByName(keyed.select(*kept.columns))
-    else:
-        rebuilt = keyed
-    rebuilt = materialize(rebuilt)
-    (
-        rebuilt.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy("key_bucket")
-        .parquet(_rows_path(table))
-    )
+    in_bucket = lambda df: df.withColumn("key_bucket", key_bucket(n_buckets))
+    touched = partitions_of(in_bucket(winners), BUCKET)
 
-    if registered is not None:
-        keep = registered.join(winners.select(*KEY), list(KEY), "left_anti")
-        all_versions = keep.unionByName(new_versions.select(*keep.columns))
-    else:
-        all_versions = new_versions.select(*KEY, "object_id", "uploaded_at", "accepted")
-    materialize(all_versions).write.mode("overwrite").option("compression", "snappy").parquet(
-        _versions_path(table)
-    )
+    # Rows first: until the registry names a new version, the old one counts, and
+    # a repeated merge builds the same buckets again.
+    for path, new in ((_rows_path(table), keyed), (_versions_path(table), in_bucket(new_versions))):
+        finish_replacement(spark, path, BUCKET)
+        stored = read_if_there(spark, path)
+        if stored is not None:
+            kept = stored.where(within(touched, BUCKET)).join(winners.select(*KEY), list(KEY), "left_anti")
+            new = kept.unionByName(new.select(*kept.columns))
+        replace_partitions(new, path, BUCKET, touched)
 
 
 def read_upserted(spark: SparkSession, table: str) -> DataFrame:
     """Current rows: those of each key's registered, accepted version."""
-    rows = _read_or_none(spark, _rows_path(table))
+    rows = read_if_there(spark, _rows_path(table))
     if rows is None:
         return spark.createDataFrame([], CURATED).select(F.lit(None).cast("long").alias("object_id"), "*")
     current = spark.read.parquet(_versions_path(table)).where(c("accepted")).select("object_id")

@@ -8,6 +8,7 @@ Parquet, the curated zone is partitioned by year and month.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -142,3 +143,20 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     )
     spark.catalog.recoverPartitions(name)
     return spark.table(name)
+
+
+def publish_table(table: DataFrame, name: str, folder: str) -> DataFrame:
+    """Make ``table`` the whole content of the catalog table ``name``.
+
+    The rows are written to a new folder below ``folder`` and the table then
+    turns to it in one step, so readers see the old content or the new one.
+    """
+    spark = table.sparkSession
+    location = f"{folder.rstrip('/')}/version={uuid.uuid4().hex}"
+    table.write.option("compression", "snappy").parquet(location)
+    quoted = location.replace("'", "\\'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in table.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION '{quoted}'")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION '{quoted}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
