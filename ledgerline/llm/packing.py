@@ -97,11 +97,11 @@ class _Packer:
             yield from self.sequence(min(self.limits.tokens, 1 << (total.bit_length() - 1)))
 
 
-def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, limits: PackLimits = PackLimits()) -> DataFrame:
-    """Pack every row of ``docs`` (doc_id, text and, if present, prompt).
+def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, limits: PackLimits = PackLimits(), prompt: str | None = None) -> DataFrame:
+    """Pack every row of ``docs`` (doc_id and text; other columns are ignored).
 
-    A document is the ids of its prompt, which bear no loss, those of its
-    text, then ``end_id``; NULL counts as empty. ``tokenizer`` is the path of
+    A document is the ids of its text, then ``end_id``; NULL counts as empty. For
+    instruction data ``prompt`` names a column whose ids come first and bear no loss. ``tokenizer`` is the path of
     a tokenizer file that every executor can read. Documents are cut where a
     sequence ends. Returns one row per piece: doc_id, start (its document's
     tokens before it), length, ids (little-endian unsigned 32-bit integers),
@@ -109,9 +109,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 2, limits: PackLimits =
 
     Repeated rows are packed each on its own.
     """
-    prompt = F.col("prompt") if "prompt" in docs.columns else F.lit("")
     rows = docs.select(
-        F.col("doc_id").cast("long"), F.coalesce(prompt, F.lit("")).alias("prompt"), F.coalesce("text", F.lit("")).alias("text")
+        F.col("doc_id").cast("long"), F.coalesce(F.col(prompt) if prompt else F.lit(""), F.lit("")).alias("prompt"), F.coalesce("text", F.lit("")).alias("text")
     )
     end = np.array([end_id], "<u4").tobytes()
     names = [c.split()[0] for c in COLUMNS.split(", ")]
