@@ -106,6 +106,14 @@ def verdicts(
     )
 
 
+def rows_of(objects: DataFrame, rows: DataFrame) -> DataFrame:
+    """The order rows of ``objects``. Their range of ids is read first and prunes
+    the scan; ids grow with upload time, so few other rows are read."""
+    low, high = objects.agg(F.min("object_id"), F.max("object_id")).first()
+    near = rows.where(F.col("object_id").between(F.lit(low), F.lit(high)))
+    return near.join(objects.select("object_id"), "object_id", "left_semi")
+
+
 def accepted(judged: DataFrame) -> DataFrame:
     """Accepted verdicts only: ``object_id`` and ``raw_key``."""
     return judged.where(F.col("reason") == ACCEPTED).select("object_id", "raw_key")

@@ -13,10 +13,13 @@ c = F.col
 CREATED = "object_created"
 
 
+_FIELDS = ("event_name", "event_time", "bucket", "object.key", "object.size", "object.etag")
+
+
 def _first_copy_order() -> F.Column:
-    """Order of a notification's copies: first delivered first (then by
-    content, so a reused id resolves the same way every time)."""
-    return F.struct("delivered_at", "event_time", "object.key")
+    """Order of a notification's copies: first delivered first, then by all of
+    its fields, so a reused id resolves the same way every time."""
+    return F.struct("delivered_at", *_FIELDS)
 
 
 def distinct_notifications(events: DataFrame) -> DataFrame:

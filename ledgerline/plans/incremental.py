@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.cleaning import clean_rows, quality_report, rows_not_in, tag_rows
 from ledgerline.operators.enrichment import enrich
-from ledgerline.operators.intake import admit_rows, validate_objects
+from ledgerline.operators.intake import admit_rows, rows_of, validate_objects
 from ledgerline.operators.summary import monthly_summary
 from ledgerline.plans.workspace import materialize
 from ledgerline.schema import ORDER_FIELDS, SUMMARY, SUMMARY_KEYS
@@ -25,13 +25,6 @@ from ledgerline.sources.zones import Zones, read_curated, write_parquet, write_r
 MONTHS = ("year", "month")
 
 
-def _rows_of(rows: DataFrame, objects: DataFrame) -> DataFrame:
-    """The order rows of ``objects``; their range of ids prunes the scan."""
-    low, high = objects.agg(F.min("object_id"), F.max("object_id")).first()
-    near = F.col("object_id").between(F.lit(low), F.lit(high))
-    return rows.where(near).join(objects.select("object_id"), "object_id", "left_semi")
-
-
 def take_in_uploads(
     objects: DataFrame, rows: DataFrame, zones: Zones, batch: str, since: datetime | None = None, until: datetime | None = None
 ) -> DataFrame:
@@ -51,7 +44,7 @@ def take_in_uploads(
         window = window.where(F.col("uploaded_at") < F.lit(until))
     window = materialize(window, "uploads")
     own = f"batch={batch}"
-    uploaded = _rows_of(rows, window)
+    uploaded = rows_of(window, rows)
     write_parquet(validate_objects(window, uploaded), f"{zones.verdicts}/{own}")
     write_parquet(admit_rows(uploaded, spark.read.parquet(f"{zones.verdicts}/{own}")), f"{zones.raw}/{own}")
     tagged = materialize(tag_rows(spark.read.parquet(f"{zones.raw}/{own}")), "distinct-rows")

@@ -447,5 +447,5 @@ def top_summary_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def curated_preview(spark: SparkSession, folder: str) -> DataFrame:
-    """Ten curated rows, any ten."""
-    return preview(_curated(spark, folder), 10)
+    """Write the curated zone and show ten of its rows, any ten."""
+    return preview(enrich_orders(spark, folder), 10)

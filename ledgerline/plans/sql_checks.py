@@ -347,7 +347,10 @@ WHERE r.bad_line IS NOT NULL
 GROUP BY r.object_id, v.object_key, v.reason"""
 )
 
-_FIRST_COPY = "(delivered_at, event_time, object.key)"
+# Delivery first, then all fields; sizes and etags may be NULL and come first then.
+_FIRST_COPY = (
+    "(delivered_at, event_name, event_time, bucket, object.key, coalesce(object.size, -1), coalesce(object.etag, ''))"
+)
 
 DISTINCT_NOTIFICATIONS = f"""
 SELECT notification_id, arg_min(event_name, {_FIRST_COPY}) AS event_name,

@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 from ledgerline.functions.dates import parse_order_date
 from ledgerline.operators.cleaning import clean_rows, quality_report, rows_not_in, tag_rows
 from ledgerline.operators.enrichment import enrich
-from ledgerline.operators.intake import ACCEPTED, admit_rows, validate_objects
+from ledgerline.operators.intake import ACCEPTED, admit_rows, rows_of, validate_objects
 from ledgerline.operators.notifications import CREATED
 from ledgerline.operators.summary import monthly_summary
 from ledgerline.plans.workspace import materialize
@@ -116,7 +116,7 @@ def start_notification_dedup(
 
 def hourly_uploads_stream(events: DataFrame, max_delay: str = "24 hours", lateness: str = "48 hours") -> DataFrame:
     """Creation notifications first delivered within ``max_delay`` of their
-    event, deduplicated by id, counted per UTC hour of event time.
+    event, counted per UTC hour of event time by distinct id.
 
     A notification delivered later than ``max_delay`` is excluded; repeats
     are later still, so filtering every copy on its own delay and then
@@ -128,10 +128,15 @@ def hourly_uploads_stream(events: DataFrame, max_delay: str = "24 hours", latene
     on_time = events.where(
         (c("event_name") == CREATED) & (c("delivered_at") <= c("event_time") + F.expr(f"INTERVAL {max_delay}"))
     )
-    deduped = on_time.withWatermark("event_time", lateness).dropDuplicates(["notification_id", "event_time"])
+    # Each notification goes on twice: with its hour, to count its id once there,
+    # and with its exact time, to add its bytes once.
+    upload = F.struct(F.lit(True).alias("upload"), F.date_trunc("hour", "event_time").alias("at"))
+    content = F.struct(F.lit(False).alias("upload"), c("event_time").alias("at"))
+    parts = on_time.select("notification_id", c("object.size").alias("size"), F.inline(F.array(upload, content)))
+    deduped = parts.withWatermark("at", lateness).dropDuplicates(["notification_id", "upload", "at"])
     return (
-        deduped.groupBy(F.window("event_time", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("uploads"), F.sum("object.size").cast("long").alias("bytes"))
+        deduped.groupBy(F.window("at", "1 hour").alias("w"))
+        .agg(F.count(F.when(c("upload"), 1)).alias("uploads"), F.sum(F.when(~c("upload"), c("size"))).alias("bytes"))
         .select(c("w.start").alias("window_start"), "uploads", "bytes")
     )
 
@@ -252,7 +257,8 @@ def ingest_batch(
     handled = read_earlier(spark, sinks.verdicts, batch_id)
     if handled is not None:
         announced = announced.join(handled.select("object_id"), "object_id", "left_anti")
-    object_rows = rows.join(announced.select("object_id"), "object_id", "left_semi")
+    announced = materialize(announced, "announced")
+    object_rows = rows_of(announced, rows)
 
     verdicts = validate_objects(announced, object_rows)
     write_batch(verdicts, sinks.verdicts, batch_id)
@@ -276,7 +282,7 @@ def ingest_batch(
     earlier = read_earlier(spark, sinks.processed, batch_id)
     if earlier is not None:
         fresh = rows_not_in(materialize(fresh), earlier)
-    write_batch(fresh, sinks.processed, batch_id)
+    write_batch(fresh.orderBy("order_id"), sinks.processed, batch_id)  # so that later look-ups read few row groups
     fresh = spark.read.parquet(f"{sinks.processed}/batch_id={batch_id}").drop("batch_id")
 
     curated = enrich(fresh).withColumn("batch_id", F.lit(batch_id))

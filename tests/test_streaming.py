@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -11,9 +12,11 @@ import pytest
 from ledgerline.operators.summary import monthly_summary
 from ledgerline.plans.pipeline import build
 from ledgerline.operators.notifications import announced_objects
+from ledgerline.schema import UPLOAD_EVENTS
 from ledgerline.sources.tables import read_landing_objects, read_order_rows, read_upload_events
 from ledgerline.streaming import ingest
 from tests.conftest import assert_same_rows
+from tests.helpers import landing, landing_df, order, order_df
 
 
 @pytest.fixture(scope="module")
@@ -102,3 +105,36 @@ def test_hourly_uploads_restart_matches_brute_force(spark, event_parts):
     expected = per.groupby("window_start").agg(uploads=("notification_id", "nunique"), bytes=("size", "sum"))
     rows = [(ts.to_pydatetime(), int(r.uploads), int(r.bytes)) for ts, r in expected.iterrows()]
     assert_same_rows(got, rows)
+
+
+def notice(at, delivered, key="landing/1.csv", nid="n1", size=5):
+    """One made-up creation notification."""
+    return (nid, "object_created", at, delivered, "orders-inbox", (key, size, "e", "1"))
+
+
+def test_an_id_counts_once_an_hour_and_its_bytes_once_a_notification(spark, tmp_path):
+    t = dt.datetime(2024, 1, 1, 10, 5)
+    later = lambda **kw: t + dt.timedelta(**kw)
+    rows = [notice(t, later(minutes=1)), notice(t, later(minutes=2)), notice(later(minutes=9), later(minutes=9), size=7)]
+    rows += [notice(later(hours=1), later(hours=1), size=None), notice(t, later(hours=25), nid="late")]
+    folder = tmp_path / "events"
+    folder.mkdir()
+    spark.createDataFrame(rows, UPLOAD_EVENTS).coalesce(1).write.parquet(str(tmp_path / "written"))
+    for part in (tmp_path / "written").glob("*.parquet"):
+        os.link(part, folder / "upload_events_0.parquet")
+    ingest.start_hourly_uploads(spark, str(folder), f"{tmp_path}/sink", f"{tmp_path}/ck").awaitTermination()
+    got = sorted(tuple(r) for r in ingest.pending_hourly_windows(spark, f"{tmp_path}/ck").collect())
+    assert got == [(t.replace(minute=0), 1, 12), (t.replace(hour=11, minute=0), 1, None)]
+
+
+def test_an_object_listed_after_its_notification_is_taken_in(spark, tmp_path):
+    at = dt.datetime(2024, 1, 1, 10)
+    objects = landing_df(spark, [landing(i, f"landing/{i}.csv", uploaded_at=at) for i in (1, 2)])
+    rows = order_df(spark, [order(order_id=i, object_id=i) for i in (1, 2)])
+    first = spark.createDataFrame([notice(at, at, f"landing/{i}.csv", f"n{i}") for i in (1, 2)], UPLOAD_EVENTS)
+    sinks = ingest.IngestSinks(str(tmp_path / "zones"))
+    ingest.ingest_batch(first, 0, objects.where("object_id = 1"), rows, sinks)
+    assert [r.object_id for r in ingest.read_object_quality(spark, sinks).collect()] == [1]
+    ingest.ingest_batch(first.limit(0), 1, objects, rows, sinks)
+    assert sorted(r.object_id for r in ingest.read_object_quality(spark, sinks).collect()) == [1, 2]
+    assert ingest.read_streamed_summary(spark, sinks).first().total_orders == 2
