@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import exact_sum, rounded_mean, rounded_sum
+from ledgerline.operators.ranks import group_score
+from ledgerline.plans.workspace import materialize
 
 c = F.col
 
@@ -104,3 +106,31 @@ def average_order_value_by_month(orders: DataFrame) -> DataFrame:
             rounded_mean(c("lines")).alias("average_lines"),
         )
     )
+
+
+def customer_rfm_scores(curated: DataFrame) -> DataFrame:
+    """Scores from 1 to 5 for how recently, how often and for how much each
+    customer bought; 5 is best and equal figures score the same.
+
+    recency_days counts from the customer's latest order date to the latest of
+    all; customers without a dated order have none and rank last.
+    """
+    last = curated.agg(F.max("order_date")).first()[0]
+    customers = materialize(
+        curated.groupBy("customer_id").agg(
+            F.date_diff(F.lit(last).cast("date"), F.max("order_date")).alias("recency_days"),
+            F.count_distinct("order_id").alias("orders"),
+            exact_sum(F.col("final_amount")).cast("decimal(38,6)").alias("sales"),
+        ).withColumn("recency", F.coalesce(-F.col("recency_days"), F.lit(-(2**31 - 1)))).withColumn("sales", F.round("sales", 2)),
+        "customers",
+    )
+    total = customers.count()
+    return customers.select(
+        "customer_id",
+        "recency_days",
+        "orders",
+        F.col("sales").cast("double").alias("final_sales"),
+        group_score(customers, "recency", total).alias("recency_score"),
+        group_score(customers, "orders", total).alias("frequency_score"),
+        group_score(customers, "sales", total).alias("monetary_score"),
+    )

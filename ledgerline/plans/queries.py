@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, customers, history, notifications, objects, reports
+from ledgerline.operators.enrichment import enrich
 from ledgerline.operators.summary import monthly_summary, preview, top_summary
 from ledgerline.plans import file_jobs, incremental, jobs, upsert, zone_changes
 from ledgerline.plans.pipeline import from_tables
 from ledgerline.plans.workspace import materialize, new_run_folder
+from ledgerline.schema import SUMMARY_KEYS
 from ledgerline.sources.csv_files import land_files
 from ledgerline.sources.tables import read_landing_files, read_landing_objects, read_order_rows, read_upload_events
 from ledgerline.sources.zones import Zones, publish_table, write_parquet, write_partitioned, write_report
@@ -196,6 +198,17 @@ def repair_unparsed_dates(spark: SparkSession, folder: str) -> DataFrame:
     return repaired
 
 
+def conform_text_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the curated zone, unify its spellings and refresh the summary;
+    return the zone."""
+    zones = Zones(new_run_folder(spark, "spellings"))
+    jobs.clean_job(from_tables(spark, folder).raw, zones, keep_quarantine=False)
+    jobs.enrich_job(spark, zones)
+    conformed = zone_changes.conform_text(spark, zones)
+    jobs.summary_job(spark, zones)
+    return conformed
+
+
 def quarantine_replay(spark: SparkSession, folder: str) -> DataFrame:
     """Clean with a quarantine, then admit rows with quantity 0 from it; return
     the quality report's counters before and after."""
@@ -341,6 +354,19 @@ def _curated(spark: SparkSession, folder: str) -> DataFrame:
     return from_tables(spark, folder).curated
 
 
+def summary_by_source_system(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly summary per exporter; a row belongs to the exporter of the
+    first object that holds it."""
+    p = from_tables(spark, folder)
+    rows = enrich(cleaning.clean_rows(p.tagged, ("first_object_id",)), carry=("first_object_id",))
+    exporters = p.objects.select(F.col("object_id").alias("first_object_id"), "source_system")
+    return monthly_summary(rows.join(exporters, "first_object_id"), ("source_system", *SUMMARY_KEYS))
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_rfm_scores(materialize(_curated(spark, folder), "curated"))
+
+
 def sales_restatement_by_upload_month(spark: SparkSession, folder: str) -> DataFrame:
     p = from_tables(spark, folder)
     return history.restatement_by_upload_month(p.raw, p.objects)

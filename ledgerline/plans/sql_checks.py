@@ -693,7 +693,46 @@ REGISTER_SUMMARY_TABLE = f"""
 SELECT year, count(*) AS summary_rows, {_sum('total_revenue')} AS total_revenue, {_sum('final_sales')} AS final_sales
 FROM ({MONTHLY_SALES_SUMMARY}) GROUP BY year"""
 
+SUMMARY_BY_SOURCE_SYSTEM = _with(
+    SUMMARY_SELECT.replace("region, product_category, year, month", "source_system, region, product_category, year, month"),
+    keys="",
+).replace(f"clean AS (SELECT {_FIELDS} FROM tagged WHERE failure IS NULL)", f"""clean AS (
+  SELECT o.source_system, {_FIELDS} FROM tagged JOIN landing_objects o ON o.object_id = first_object_id WHERE failure IS NULL
+)""").replace(f"curated AS (\n  SELECT {_FIELDS}", f"curated AS (\n  SELECT source_system, {_FIELDS}")
+
+CUSTOMER_RFM_SCORES = _with(
+    """
+SELECT customer_id, recency_days::INTEGER AS recency_days, orders, sales::DOUBLE AS final_sales,
+       (1 + floor(5 * (rank() OVER (ORDER BY recency_days DESC NULLS FIRST) - 1) / n))::INTEGER AS recency_score,
+       (1 + floor(5 * (rank() OVER (ORDER BY orders) - 1) / n))::INTEGER AS frequency_score,
+       (1 + floor(5 * (rank() OVER (ORDER BY sales) - 1) / n))::INTEGER AS monetary_score
+FROM buyers, (SELECT count(*) AS n FROM buyers)""",
+    f"""buyers AS (
+  SELECT customer_id, (SELECT max(order_date) FROM curated) - max(order_date) AS recency_days,
+         count(DISTINCT order_id) AS orders, round(sum({_dec('final_amount')}), 2) AS sales
+  FROM curated GROUP BY customer_id
+)""",
+)
+
+
+def _usual(field: str) -> str:
+    """The most frequent spelling of a field's value."""
+    bare = f"lower(strip_accents(trim({field}, ' \t\u00a0\u2003\u3000')))"
+    return f"""(SELECT {bare} AS bare, arg_min({field}, (-n, {field})) AS usual
+  FROM (SELECT {field}, count(*) AS n FROM curated GROUP BY 1) GROUP BY 1) {field}_usual ON {field}_usual.bare = {bare.replace(field, 'c.' + field)}"""
+
+
+CONFORM_TEXT_VALUES = _with(
+    f"""
+SELECT c.* REPLACE (region_usual.usual AS region, product_category_usual.usual AS product_category,
+                    payment_method_usual.usual AS payment_method)
+FROM curated c JOIN {_usual('region')} JOIN {_usual('product_category')} JOIN {_usual('payment_method')}"""
+)
+
 STATEMENTS: dict[str, str] = {
+    "summary_by_source_system": SUMMARY_BY_SOURCE_SYSTEM,
+    "customer_rfm_scores": CUSTOMER_RFM_SCORES,
+    "conform_text_values": CONFORM_TEXT_VALUES,
     "sales_restatement_by_upload_month": SALES_RESTATEMENT_BY_UPLOAD_MONTH,
     "categories_bought_together": CATEGORIES_BOUGHT_TOGETHER,
     "repair_unparsed_dates": REPAIR_UNPARSED_DATES,
