@@ -1,7 +1,7 @@
 """Keep one of all lines that are nearly the same, across all documents.
 
 A line's character shingles are hashed into sixteen bins, and the smallest
-hash of each bin is its signature. Lines that share a band of four bins and
+hash of each bin is its signature. Lines that share a band of three bins and
 most of their signatures are compared on their full shingle sets; links are
 joined by distributed union-find, and each component keeps its first line.
 """
@@ -10,24 +10,19 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
 from ledgerline.plans.workspace import discard, materialize
 
 #: Characters per shingle; bins of a signature; bins in which the signatures
-#: of similar lines differ at most (more than 8 of the 12 outside a shared
+#: of similar lines differ at most (more than 8 of the 13 outside a shared
 #: band differ for one such pair in ten thousand).
 WIDTH, BINS, DIFFER = 5, 16, 8
-#: Products in the field of four elements, whose sum is exclusive or.
-PRODUCT = ((0, 0, 0, 0), (0, 1, 2, 3), (0, 2, 3, 1), (0, 3, 1, 2))
-#: The twenty bands: the lines of a plane whose sixteen points are the bins. Any
-#: two bins share just one band. Signatures that differ in up to six bins always
-#: share a band; at a similarity of 0.8, 99.5% of all pairs do, at 0.9 99.99%.
-BANDS = [[4 * x + y for y in range(4)] for x in range(4)] + [
-    [4 * x + (PRODUCT[slope][x] ^ start) for x in range(4)] for slope in range(4) for start in range(4)
-]
+#: The twelve bands of three bins; any two have at most one bin in common. At a
+#: similarity of 0.8, 99.5% of all pairs share a band, at 0.9 99.99%.
+BANDS = [(i, (i + 10) % BINS, (i + 12) % BINS) for i in range(BINS) if i % 4]
 BLANK = r"^[\x20\x09-\x0D]*$"
 
 
@@ -69,8 +64,9 @@ def _members(signed: DataFrame) -> DataFrame:
         bins = [F.col(f"m{b}") for b in band]
         keys.append(F.when(F.greatest(*bins) >= 0, F.xxhash64(F.lit(k), *bins)))
     entries = signed.select("node", F.explode(F.array(*keys)).alias("key")).where("key is not null")
-    lists = entries.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
-    return entries.join(lists.select("key", "first"), "key")
+    same = Window.partitionBy("key")
+    ends = entries.withColumns({"first": F.min("node").over(same), "last": F.max("node").over(same)})
+    return ends.where("first < last").select("key", "node", "first")
 
 
 def _codes(signed: DataFrame) -> DataFrame:
