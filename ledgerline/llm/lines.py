@@ -1,7 +1,7 @@
 """Keep one of all lines that are nearly the same, across all documents.
 
 A line's character shingles are hashed into sixteen bins, and the smallest
-hash of each bin is its signature. Lines that share a band of three bins and
+hash of each bin is its signature. Lines that share a band of four bins and
 most of their signatures are compared on their full shingle sets; links are
 joined by distributed union-find, and each component keeps its first line.
 """
@@ -17,12 +17,17 @@ from ledgerline.llm.components import components
 from ledgerline.plans.workspace import discard, materialize
 
 #: Characters per shingle; bins of a signature; bins in which the signatures
-#: of similar lines differ at most (more than 8 of the 13 outside a shared
+#: of similar lines differ at most (more than 8 of the 12 outside a shared
 #: band differ for one such pair in ten thousand).
 WIDTH, BINS, DIFFER = 5, 16, 8
-#: The twelve bands of three bins; any two have at most one bin in common. At a
-#: similarity of 0.8, 99.5% of all pairs share a band, at 0.9 99.99%.
-BANDS = [(i, (i + 10) % BINS, (i + 12) % BINS) for i in range(BINS) if i % 4]
+#: Products in the field of four elements, whose sum is exclusive or.
+PRODUCT = ((0, 0, 0, 0), (0, 1, 2, 3), (0, 2, 3, 1), (0, 3, 1, 2))
+#: The twenty bands: the lines of a plane whose sixteen points are the bins. Any
+#: two bins share just one band. Signatures that differ in up to six bins always
+#: share a band; at a similarity of 0.8, 99.5% of all pairs do, at 0.9 99.99%.
+BANDS = [[4 * x + y for y in range(4)] for x in range(4)] + [
+    [4 * x + (PRODUCT[slope][x] ^ start) for x in range(4)] for slope in range(4) for start in range(4)
+]
 BLANK = r"^[\x20\x09-\x0D]*$"
 
 
@@ -86,8 +91,13 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough, in whole numbers."""
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     shingles = F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("last")), _shingle))
-    sets = materialize(_units(texts.join(ends, "node", "left_semi")).select("node", shingles.alias("set")), "shingles")
-    both = pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
+    sets = _units(texts.join(ends, "node", "left_semi")).select("node", shingles.alias("set"))
+    sets = materialize(sets.withColumn("size", F.size("set")), "shingles")
+    # A set shares at most the smaller size; sets of pairs too unlike in size stay where they are.
+    sizes, sets = sets.select("node", "size"), sets.select("node", "set")
+    sized = pairs.join(sizes.toDF("a", "m"), "a").join(sizes.toDF("b", "n"), "b")
+    near = sized.where(100 * F.least("m", "n") >= percent * F.greatest("m", "n")).select("a", "b")
+    both = near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
     shared = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
     links = materialize(shared.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"), "links")
     discard(sets)
