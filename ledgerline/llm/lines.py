@@ -8,6 +8,7 @@ joined by distributed union-find, and each component keeps its first line.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,9 +45,9 @@ def _units(lines: DataFrame) -> DataFrame:
     return coded.withColumn("last", F.greatest(F.shiftright(F.length("units"), 1) - WIDTH, F.lit(0)))
 
 
-def _shingle(i: Column) -> Column:
+def _shingle(i: Column, hashed: Callable[[Column], Column] = F.xxhash64) -> Column:
     """The hash of the shingle at position ``i`` of the column ``units``."""
-    return F.xxhash64(F.substring("units", 2 * i + 1, F.lit(2 * WIDTH)))
+    return hashed(F.substring("units", 2 * i + 1, F.lit(2 * WIDTH)))
 
 
 def _signatures(texts: DataFrame) -> DataFrame:
@@ -63,21 +64,21 @@ def _signatures(texts: DataFrame) -> DataFrame:
 
 def _members(signed: DataFrame) -> DataFrame:
     """The lists of lines that share a band, if of two or more lines: key,
-    node and first, the list's smallest node."""
+    node, code and first, the list's smallest node."""
     keys = []
     for k, band in enumerate(BANDS):
         bins = [F.col(f"m{b}") for b in band]
         keys.append(F.when(F.greatest(*bins) >= 0, F.xxhash64(F.lit(k), *bins)))
-    entries = signed.select("node", F.explode(F.array(*keys)).alias("key")).where("key is not null")
+    entries = signed.select("node", _code().alias("code"), F.explode(F.array(*keys)).alias("key")).where("key is not null")
     same = Window.partitionBy("key")
     ends = entries.withColumns({"first": F.min("node").over(same), "last": F.max("node").over(same)})
-    return ends.where("first < last").select("key", "node", "first")
+    return ends.where("first < last").select("key", "node", "code", "first")
 
 
-def _codes(signed: DataFrame) -> DataFrame:
-    """node and ``code``, four bits of each bin's hash."""
+def _code() -> Column:
+    """Four bits of each bin's hash, in one number."""
     bits = [F.shiftleft(F.col(f"m{k}").bitwiseAND(15).cast("long"), 4 * k) for k in range(BINS)]
-    return signed.select("node", reduce(lambda x, y: x.bitwiseOR(y), bits).alias("code"))
+    return reduce(lambda x, y: x.bitwiseOR(y), bits)
 
 
 def _alike(x: str, y: str) -> Column:
@@ -87,20 +88,36 @@ def _alike(x: str, y: str) -> Column:
     return F.expr(f"bit_count({bins}) <= {DIFFER}")
 
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough, in whole numbers."""
+def _compared(pairs: DataFrame, texts: DataFrame, percent: int, shingle: Callable[[Column], Column]) -> DataFrame:
+    """The shared shingles of each pair and those of both together, give or take
+    one where ``shingle`` gives equal hashes to different shingles. Pairs whose
+    set sizes alone rule the similarity out are left out before sets are dealt."""
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    shingles = F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("last")), _shingle))
-    sets = _units(texts.join(ends, "node", "left_semi")).select("node", shingles.alias("set"))
+    hashes = F.array_distinct(F.transform(F.sequence(F.lit(0), F.col("last")), shingle))
+    sets = _units(texts.join(ends, "node", "left_semi")).select("node", hashes.alias("set"))
     sets = materialize(sets.withColumn("size", F.size("set")), "shingles")
-    # A set shares at most the smaller size; sets of pairs too unlike in size stay where they are.
     sizes, sets = sets.select("node", "size"), sets.select("node", "set")
     sized = pairs.join(sizes.toDF("a", "m"), "a").join(sizes.toDF("b", "n"), "b")
-    near = sized.where(100 * F.least("m", "n") >= percent * F.greatest("m", "n")).select("a", "b")
+    near = sized.where(100 * (F.least("m", "n") + 1) >= percent * (F.greatest("m", "n") - 1))
     both = near.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-    shared = both.select("a", "b", F.size(F.array_intersect("x", "y")).alias("shared"), (F.size("x") + F.size("y")).alias("sizes"))
-    links = materialize(shared.where(100 * F.col("shared") >= percent * (F.col("sizes") - F.col("shared"))).select("a", "b"), "links")
+    shared = both.select("a", "b", "m", "n", F.size(F.array_intersect("x", "y")).alias("shared"))
+    found = materialize(shared.select("a", "b", "shared", (F.col("m") + F.col("n") - F.col("shared")).alias("all")), "compared")
     discard(sets)
+    return found
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough, in whole numbers.
+
+    Sets are compared by 32-bit hashes first. Where one shingle more or less could
+    change the verdict, 64-bit hashes decide."""
+    rough = _compared(pairs, texts, percent, lambda i: _shingle(i, F.hash))
+    sure = 100 * (F.col("shared") - 1) >= percent * (F.col("all") + 1)
+    possible = 100 * (F.col("shared") + 1) >= percent * (F.col("all") - 1)
+    exact = _compared(rough.where(possible & ~sure).select("a", "b"), texts, percent, lambda i: _shingle(i))
+    similar = exact.where(100 * F.col("shared") >= percent * F.col("all"))
+    links = materialize(rough.where(sure).unionByName(similar).select("a", "b"), "links")
+    discard(rough, exact)
     return links
 
 
@@ -112,8 +129,8 @@ def _groups(texts: DataFrame, percent: int) -> DataFrame:
     line outside the list's largest component meets all lines of other
     components, so that no link between two components is lost."""
     signed = materialize(_signatures(texts), "signatures")
-    members = materialize(_members(signed).join(_codes(signed), "node"), "members")
-    codes = _codes(signed).toDF("a", "x")
+    members = materialize(_members(signed), "members")
+    codes = signed.select(F.col("node").alias("a"), _code().alias("x"))
     stars = members.where("node > first").select(F.col("first").alias("a"), F.col("node").alias("b"), "code").distinct()
     tried = materialize(stars.join(codes, "a").where(_alike("x", "code")).select("a", "b"), "pairs")
     links = _confirmed(tried, texts, percent)
