@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import cleaning, customers, history, notifications, objects, reports
+from ledgerline.operators import cleaning, customers, forecast, history, notifications, objects, reports
 from ledgerline.operators.enrichment import enrich
 from ledgerline.operators.summary import monthly_summary, preview, top_summary
 from ledgerline.plans import file_jobs, incremental, jobs, upsert, zone_changes
@@ -363,6 +363,11 @@ def summary_by_source_system(spark: SparkSession, folder: str) -> DataFrame:
     return monthly_summary(rows.join(exporters, "first_object_id"), ("source_system", *SUMMARY_KEYS))
 
 
+def monthly_sales_forecast(spark: SparkSession, folder: str, year: int = 2025) -> DataFrame:
+    """Forecast of a year from the months before it, beside what was sold."""
+    return forecast.monthly_sales_forecast(monthly_sales_summary(spark, folder), year)
+
+
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return customers.customer_rfm_scores(materialize(_curated(spark, folder), "curated"))
 
