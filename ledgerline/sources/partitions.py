@@ -41,11 +41,15 @@ def within(partitions: list[Row], by: Sequence[str]) -> Column:
 
 def replace_partitions(rows: DataFrame, path: str, by: Sequence[str], partitions: list[Row]) -> None:
     """Make ``rows`` the whole content of ``partitions`` of the zone at ``path``;
-    those without rows become empty and all others stay as they are."""
+    those without rows become empty and all others stay as they are. A zone that
+    isn't there yet has nothing to lose and is written at once."""
     if not partitions:
         return
-    spark = rows.sparkSession
-    rows.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(f"{path}.new/rows")
+    spark, rows = rows.sparkSession, rows.hint("rebalance", *by)
+    if read_if_there(spark, path) is None:
+        rows.write.mode("overwrite").partitionBy(*by).parquet(path)
+        return
+    rows.write.mode("overwrite").partitionBy(*by).parquet(f"{path}.new/rows")
     listed = spark.createDataFrame(partitions, rows.select(*by).schema)
     listed.coalesce(1).write.mode("overwrite").parquet(f"{path}.new/partitions")
     finish_replacement(spark, path, by)
