@@ -10,7 +10,7 @@ from ledgerline.functions.dates import utc_day
 
 c = F.col
 
-CREATED = "object_created"
+CREATED, REMOVED = "object_created", "object_removed"
 
 
 _FIELDS = ("event_name", "event_time", "bucket", "object.key", "object.size", "object.etag")
@@ -76,6 +76,15 @@ def announced_objects(events: DataFrame, objects: DataFrame) -> DataFrame:
     return objects.join(notes, cond, "left_semi")
 
 
+def removed_objects(events: DataFrame, objects: DataFrame) -> DataFrame:
+    """Landing objects whose bucket and key a removal names, at or after their
+    upload; a later upload under the same key is not removed."""
+    last = events.where(c("event_name") == REMOVED).groupBy("bucket", c("object.key").alias("object_key"))
+    last = last.agg(F.max("event_time").alias("removed_at"))
+    found = objects.join(last, ["bucket", "object_key"]).where(c("removed_at") >= c("uploaded_at"))
+    return found.select(*objects.columns)
+
+
 def notification_object_match(events: DataFrame, objects: DataFrame) -> DataFrame:
     """Matched (notification, object) pairs, notifications without an object
     and objects never announced, from one full outer equi-join."""

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import cleaning, customers, forecast, history, notifications, objects, reports
 from ledgerline.operators.enrichment import enrich
+from ledgerline.operators.intake import admit_rows
 from ledgerline.operators.summary import monthly_summary, preview, top_summary
-from ledgerline.plans import file_jobs, incremental, jobs, upsert, zone_changes
+from ledgerline.plans import file_jobs, incremental, jobs, upsert, withdrawal, zone_changes
 from ledgerline.plans.pipeline import from_tables
 from ledgerline.plans.workspace import materialize, new_run_folder
 from ledgerline.schema import SUMMARY_KEYS
@@ -187,6 +188,17 @@ def erase_customer(spark: SparkSession, folder: str, customer_id: int = 100000)
     return account
 
 
+def withdraw_removed_objects(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all zones, take the uploads that were removed later out of them and
+    account for each."""
+    zones = Zones(new_run_folder(spark, "withdraw"))
+    lo, rows = read_landing_objects(spark, folder), read_order_rows(spark, folder)
+    verdicts = jobs.validate_job(lo, rows, zones)
+    withdrawal.write_zones_by_month(admit_rows(rows, verdicts), zones)
+    accepted = lo.join(verdicts.where("reason = 'accepted'"), "object_id", "left_semi")
+    return withdrawal.withdraw_objects(spark, zones, notifications.removed_objects(read_upload_events(spark, folder), accepted))
+
+
 def repair_unparsed_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Write the curated zone, move rows with other date formats to their month,
     and refresh the summary; return the repaired zone."""

@@ -681,6 +681,29 @@ _SUMMARY_BEFORE_2024 = _with(
     SUMMARY_SELECT, objects="(SELECT * FROM landing_objects WHERE uploaded_at < TIMESTAMPTZ '2024-01-01 00:00:00+00')"
 )
 
+_GROSS = _r2("quantity * unit_price")
+_NET = _r2(f"{_GROSS} - {_r2(f'{_GROSS} * discount')}")
+
+WITHDRAW_REMOVED_OBJECTS = _with(
+    """
+SELECT object_id, count(*) FILTER (NOT kept) AS rows_removed, count(*) FILTER (kept) AS rows_kept,
+       coalesce(sum(net_amount) FILTER (NOT kept), 0)::DOUBLE AS net_sales_removed
+FROM gone LEFT JOIN held USING (object_id) GROUP BY object_id""",
+    f"""gone AS (
+  SELECT object_id FROM landing_objects lo JOIN verdicts v USING (object_id)
+  WHERE v.reason = 'accepted' AND EXISTS (
+    SELECT 1 FROM upload_events ev
+    WHERE ev.event_name = 'object_removed' AND ev.bucket = lo.bucket
+      AND ev.object.key = lo.object_key AND ev.event_time >= lo.uploaded_at)
+),
+held AS (
+  SELECT object_id, {_NET}::DECIMAL(18,2) AS net_amount,
+         bool_or(object_id NOT IN (SELECT object_id FROM gone)) OVER (PARTITION BY {_FIELDS}) AS kept
+  FROM clean
+)""",
+    keys="object_id, ",
+)
+
 INCREMENTAL_SUMMARY_CHANGES = f"""
 SELECT n.region, n.product_category, n.year, n.month, CASE WHEN o.region IS NULL THEN 'new' ELSE 'changed' END AS change,
        n.* EXCLUDE (region, product_category, year, month)
@@ -738,6 +761,7 @@ STATEMENTS: dict[str, str] = {
     "repair_unparsed_dates": REPAIR_UNPARSED_DATES,
     "quarantine_replay": QUARANTINE_REPLAY,
     "erase_customer": ERASE_CUSTOMER,
+    "withdraw_removed_objects": WITHDRAW_REMOVED_OBJECTS,
     "incremental_summary_changes": INCREMENTAL_SUMMARY_CHANGES,
     "register_summary_table": REGISTER_SUMMARY_TABLE,
     "column_profile": COLUMN_PROFILE,

@@ -9,8 +9,9 @@ import pytest
 
 from ledgerline.operators.cleaning import clean_rows, quality_report, quarantine, tag_rows
 from ledgerline.operators.history import categories_bought_together, restatement_by_upload_month
+from ledgerline.operators.notifications import removed_objects
 from ledgerline.operators.summary import monthly_summary
-from ledgerline.plans import incremental, jobs, zone_changes
+from ledgerline.plans import incremental, jobs, withdrawal, zone_changes
 from ledgerline.schema import SUMMARY
 from ledgerline.sources import partitions
 from ledgerline.sources.zones import Zones, publish_table, read_curated, write_parquet, write_partitioned, write_report
@@ -65,6 +66,45 @@ def test_erasing_a_customer(spark, zones):
     assert again == {zone: (left, 0, left) for zone, (_, _, left) in first.items()}
 
 
+def test_withdrawn_objects_leave_every_zone(spark, tmp_path, monkeypatch):
+    line = lambda oid, i, **more: order(object_id=oid, order_id=i, **more)
+    raw = order_df(spark, [
+        line(1, 1), line(1, 2), line(1, 3, order_date="x"), line(1, 4, quantity=0), line(1, 4, quantity=0),
+        line(2, 1), line(2, 2), line(2, 5, order_date="3/1/2022"),  # order 1 stays with object 3
+        line(3, 1), line(3, 4, quantity=0), line(3, 6, order_date="4/1/2022"), line(3, None),
+        line(4, 7, region=None),
+    ])
+    gone = spark.createDataFrame([(1,), (2,), (4,), (9,)], "object_id long")
+    zones, full = Zones(str(tmp_path / "zones")), Zones(str(tmp_path / "full"))
+    withdrawal.write_zones_by_month(raw.where("object_id = 3"), full)
+    withdrawal.write_zones_by_month(raw, zones)
+
+    def rows(path, text=False):
+        table = spark.read.text(path) if text else spark.read.parquet(path)
+        return table.select(*sorted(table.columns)).collect()
+
+    # The first run ends before the raw zone changes; the next one starts over.
+    expected = [(1, 2, 1, 360.0), (2, 2, 1, 360.0), (4, 0, 0, 0.0), (9, 0, 0, 0.0)]
+    replace = withdrawal.replace_partitions
+    with monkeypatch.context() as m:
+        m.setattr(withdrawal, "replace_partitions", lambda new, path, *more: path == zones.raw or replace(new, path, *more))
+        withdrawal.withdraw_objects(spark, zones, gone)
+    assert sorted(map(tuple, withdrawal.withdraw_objects(spark, zones, gone).collect())) == expected
+    for _ in range(2):
+        for name in ("raw", "quarantine", "processed", "curated", "summary", "report"):
+            assert_same_rows(rows(getattr(zones, name), name == "report"), rows(getattr(full, name), name == "report"))
+        again = withdrawal.withdraw_objects(spark, zones, gone).collect()
+        assert sorted(map(tuple, again)) == [(i, 0, 0, 0.0) for i in (1, 2, 4, 9)]
+
+
+def test_an_object_is_removed_only_by_a_later_removal_of_its_key(spark):
+    day = lambda d: dt.datetime(2024, 1, d)
+    objects = landing_df(spark, [landing(i, key, uploaded_at=day(d)) for i, key, d in ((1, "a", 1), (2, "a", 3), (3, "b", 1), (4, "A", 1))])
+    events = [("object_removed", day(2), "a"), ("object_removed", day(2), "a"), ("object_created", day(5), "a"), ("object_removed", day(1), "b")]
+    named = spark.createDataFrame([(n, t, "orders-inbox", (k,)) for n, t, k in events], "event_name string, event_time timestamp, bucket string, object struct<key: string>")
+    assert sorted(r.object_id for r in removed_objects(named, objects).collect()) == [1, 3]
+
+
 def test_dates_in_other_formats_move_to_their_month(spark, zones):
     texts = ["1/5/2024", "01-06-2024", "2024-02-29", "2023-02-29", "1-6-2024", " 2024-01-01", "N/A", "13-01-2024"]
     write_parquet(fields_df(spark, [order(order_id=i, order_date=t) for i, t in enumerate(texts)]), zones.processed)
