@@ -15,8 +15,9 @@ from ledgerline.llm.packing import pack
 from ledgerline.llm.quality import judge
 from ledgerline.llm.resampling import resample
 from ledgerline.llm.secrets import KINDS, find_secrets, labelled_runs, train
-from ledgerline.llm.sharding import assign_shards
+from ledgerline.llm.sharding import write_shards
 from ledgerline.llm.vector_search import top_k
+from ledgerline.plans.workspace import new_run_folder
 
 
 def tokenizer_file() -> str:
@@ -39,8 +40,9 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, at most 64 MiB of text each."""
-    return assign_shards(documents(spark, folder))
+    """Write all documents into shards of at most 64 MiB of text; return the
+    shard in which each was found."""
+    return write_shards(documents(spark, folder), f"{new_run_folder(spark, 'shards')}/documents")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,13 +7,23 @@ bit, and only that one, until each fits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.plans.workspace import materialize
+from ledgerline.plans.workspace import discard, materialize
 
 #: Hashes have 60 bits; one pass over the documents counts this many of them.
 STEP, BITS = 12, 60
+#: Begins the names of shards' folders, so that readers take them for text.
+FOLDER = "bits-"
+
+
+def _bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes")
+
+
+def _hash() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - BITS).alias("hash")
 
 
 def _splits(counted: DataFrame, max_bytes: int) -> DataFrame:
@@ -39,16 +49,15 @@ def assign_shards(docs: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     for a single shard) and shard_bytes.
 
     A shard exceeds the limit only where its rows cannot be told apart by
-    hash: one text larger than the limit, or rows equal in id and text.
+    hash: one text larger than the limit, or rows equal in id and text. An
+    empty table has no shards; columns other than doc_id and text have no effect.
     """
-    sized = materialize(
-        docs.select(
-            "doc_id",
-            F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"),
-            F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 64 - BITS).alias("hash"),
-        ),
-        "sizes",
-    )
+    return _placed(docs, max_bytes).drop("hash")
+
+
+def _placed(docs: DataFrame, max_bytes: int) -> DataFrame:
+    """The columns of :func:`assign_shards`, and each row's hash."""
+    sized = materialize(docs.select("doc_id", _bytes(), _hash()), "sizes")
     out, rest = None, sized
     for left in range(BITS - STEP, -1, -STEP):
         bucket = F.shiftright("hash", left)
@@ -61,13 +70,14 @@ def assign_shards(docs: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
             located = located.withColumn("leaf", F.coalesce("leaf", leaf))
         found = (
             located.where("leaf is not null")
-            .select("doc_id", "bytes", "leaf.*")
+            .select("doc_id", "bytes", "hash", "leaf.*")
             .withColumn("length", F.lit(depth) + F.col("depth"))
             .select(
                 "doc_id",
                 "bytes",
                 F.expr(f"right(lpad(bin(shard), {BITS}, '0'), length)").alias("shard"),
                 "shard_bytes",
+                "hash",
             )
         )
         out = found if out is None else out.unionByName(found)
@@ -77,8 +87,22 @@ def assign_shards(docs: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     return out
 
 
-def write_shards(docs: DataFrame, path: str, max_bytes: int = 64 << 20) -> None:
-    """Write ``docs`` to ``path`` with one folder for each shard. Ids must be
-    unique."""
-    shards = assign_shards(docs, max_bytes).select("doc_id", "shard")
-    docs.join(shards, "doc_id").repartition("shard").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, max_bytes: int = 64 << 20) -> DataFrame:
+    """Write ``docs`` to ``path`` with one folder for each shard, and return the
+    columns of :func:`assign_shards` as read back from there.
+
+    Every row is written once with all its columns, also if its id is NULL or
+    repeated. The folders are named by the column ``shard``, or ``shard_`` where
+    ``docs`` has a column of that name.
+    """
+    spark, name = docs.sparkSession, "shard"
+    while name in [c.lower() for c in docs.columns]:
+        name += "_"
+    # Rows with equal hashes share a shard; written out, a small table is broadcast.
+    shards = materialize(_placed(docs, max_bytes).select("hash", F.concat(F.lit(FOLDER), "shard").alias("folder")).distinct(), "shards")
+    rows = docs.select(F.struct("*").alias("row"), _hash()).join(shards, "hash").select("row.*", F.col("folder").alias(name))
+    rows.repartition(name).write.partitionBy(name).parquet(path)
+    discard(shards)
+    written = spark.read.schema(rows.schema).parquet(path)
+    shard = F.substring(name, len(FOLDER) + 1, BITS).alias("shard")
+    return written.select("doc_id", _bytes(), shard).withColumn("shard_bytes", F.sum("bytes").over(Window.partitionBy("shard")))

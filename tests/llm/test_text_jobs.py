@@ -14,7 +14,7 @@ from ledgerline.llm.lines import repeated_lines, without_repeated_lines
 from ledgerline.llm.mixing import mix, mixed
 from ledgerline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from ledgerline.llm.quality import judge, passing
-from ledgerline.llm.sharding import assign_shards
+from ledgerline.llm.sharding import assign_shards, write_shards
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -97,6 +97,16 @@ def test_shards_fit_and_cover(odd_docs, no_docs):
     assert assign_shards(no_docs).count() == 0
 
 
+def test_written_shards_hold_every_row(odd_docs, no_docs, tmp_path):
+    docs = odd_docs.withColumn("shard", F.lit("own")).withColumn("hash", F.lit(None).cast("long"))
+    found = write_shards(docs, str(tmp_path / "shards"), 5_000)
+    assert Counter(found.collect()) == Counter(assign_shards(docs, 5_000).collect())
+    written = docs.sparkSession.read.parquet(str(tmp_path / "shards"))
+    assert Counter(written.select(docs.columns).collect()) == Counter(docs.collect())
+    assert {r.shard for r in write_shards(odd_docs, str(tmp_path / "one")).collect()} == {""}
+    assert write_shards(no_docs, str(tmp_path / "none")).count() == 0
+
+
 def test_components_match_union_find(spark):
     links = [(i * 37 % 101, i * 53 % 97) for i in range(60)] + [(i, i + 1) for i in range(200, 260)] + [(7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
