@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Kinds of secrets with a pattern of their own, in the order of ties.
@@ -22,11 +22,13 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Runs that the models judge, and their parts between slashes; they must hold
-#: a digit and a letter.
+#: Runs that the models judge, and their parts between slashes; they must hold a letter.
 RUN, PART = re.compile(r"[A-Za-z0-9+/_=-]{12,}"), re.compile(r"[A-Za-z0-9+_=-]{12,}")
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 
+#: Mean log-likelihood ratio for each pair of characters from which a run is a secret.
+LIMIT = 2.0
+
 
 def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of each pair of characters, random to ordinary.
@@ -70,9 +72,7 @@ def random_spans(text: str, ratios: np.ndarray, limit: float, taken: list[tuple[
 
     def is_secret(a: int, b: int) -> bool:
         x = text[a:b]
-        if not (any(c.isdigit() for c in x) and any(c.isalpha() for c in x)):
-            return False
-        return all(b <= s[0] or s[2] <= a for s in taken) and score(x, ratios) > limit
+        return any(c.isalpha() for c in x) and all(b <= s[0] or s[2] <= a for s in taken) and score(x, ratios) > limit
 
     spans = []
     for m in RUN.finditer(text):
@@ -83,7 +83,7 @@ def random_spans(text: str, ratios: np.ndarray, limit: float, taken: list[tuple[
     return spans
 
 
-def find_secrets(docs: DataFrame, ratios: np.ndarray, limit: float = 4.5) -> DataFrame:
+def find_secrets(docs: DataFrame, ratios: np.ndarray, limit: float = LIMIT) -> DataFrame:
     """The secrets of every row of ``docs`` (doc_id, text): doc_id and spans,
     an array of kind, start and end (code points, end exclusive) by start,
     then in the order of KINDS. NULL and clean texts have an empty array. Runs
@@ -107,17 +107,23 @@ def find_secrets(docs: DataFrame, ratios: np.ndarray, limit: float = 4.5) -> Dat
 
 def labelled_runs(docs: DataFrame, most_docs: int = 20_000) -> DataFrame:
     """Labelled samples from documents: values assigned to credential names
-    and digests in base 64 are random; long words of letters are ordinary, and so
-    are paths, made of the words and numbers with which a document begins. At most
-    about ``most_docs`` documents, picked by hash, are read for them."""
+    and digests in base 64 are random. Ordinary are long words of letters, paths
+    and joined names made of the words and numbers with which a document begins,
+    and UUIDs. At most about ``most_docs`` documents, picked by hash, are read."""
     share = min(1.0, most_docs / max(docs.count(), 1))
     part = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     assigned = F.regexp_extract_all(
         "text", F.lit(r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_=-]{12,})"""), F.lit(1)
     )
-    ordinary = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])([A-Za-z]{8,})(?![A-Za-z0-9])"), F.lit(1))
-    secret = part.select(F.explode(assigned).alias("text"), F.lit(True).alias("is_secret"))
-    digests = part.select(F.base64(F.unhex(F.sha2(F.col("doc_id").cast("string"), 256))).alias("text"), F.lit(True).alias("is_secret"))
+    key = F.col("doc_id").cast("string")
+    digest = F.base64(F.unhex(F.sha2(key, 256)))
+    long = F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])([A-Za-z]{8,})(?![A-Za-z0-9])"), F.lit(1))
     names = F.regexp_extract_all(F.substring("text", 1, 400), F.lit(r"(?<![A-Za-z0-9])([A-Za-z]{2,}|[0-9]{1,4})(?![A-Za-z0-9])"), F.lit(1))
-    paths = part.select(F.array_join(names, "/").alias("text"), F.lit(False).alias("is_secret"))
-    return secret.unionByName(digests).unionByName(paths).unionByName(part.select(F.explode(ordinary).alias("text"), F.lit(False).alias("is_secret")))
+    joined = [F.array_join(names, "/"), F.array_join(F.transform(names, F.initcap), ""), F.upper(F.array_join(names, "_"))]
+    uuid = F.regexp_replace(F.md5(key), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+
+    def samples(texts: Column, is_secret: bool) -> DataFrame:
+        return part.select(F.explode(texts).alias("text"), F.lit(is_secret).alias("is_secret"))
+
+    secret = samples(assigned, True).unionByName(samples(F.array(digest), True))
+    return secret.unionByName(samples(long, False)).unionByName(samples(F.array(*joined, uuid), False))
