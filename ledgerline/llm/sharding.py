@@ -43,6 +43,43 @@ def _splits(counted: DataFrame, max_bytes: int) -> DataFrame:
     return fits.groupBy("bucket").agg(first.alias("leaf"), F.max("bytes").alias("bucket_bytes"))
 
 
+def _directories(sized: DataFrame, max_bytes: int) -> list[tuple[int, DataFrame]]:
+    """Directories from hash prefixes to shards: the hash's bits left after the
+    prefix, and a table of bucket (the prefix), bits (the shard's) and shard_bytes.
+
+    ``bits`` is NULL where a bucket is too large; the next directory splits it."""
+    found, rest = [], sized
+    for left in range(BITS - STEP, -1, -STEP):
+        bucket = F.shiftright("hash", left)
+        counted = rest.groupBy(bucket.alias("bucket")).agg(F.sum("bytes").alias("bytes"))
+        leaf = F.col("leaf")
+        if left == 0:
+            whole = F.struct(F.lit(STEP).alias("depth"), F.col("bucket").alias("shard"), F.col("bucket_bytes").alias("shard_bytes"))
+            leaf = F.coalesce(leaf, whole)
+        splits = _splits(counted, max_bytes).select("bucket", leaf.alias("leaf"))
+        bits = F.expr(f"right(lpad(bin(leaf.shard), {BITS}, '0'), {BITS - STEP - left} + leaf.depth)")
+        directory = materialize(splits.select("bucket", bits.alias("bits"), "leaf.shard_bytes"), "directory")
+        found.append((left, directory))
+        large = directory.where("bits is null").select("bucket")
+        if large.isEmpty():
+            break
+        rest = rest.join(large, bucket == F.col("bucket"), "left_semi")
+    return found
+
+
+def _placed(rows: DataFrame, directories: list[tuple[int, DataFrame]]) -> DataFrame:
+    """``rows`` (hash and others) with the bits and shard_bytes of their shards."""
+    out, rest = None, rows
+    for left, directory in directories:
+        # The first directory has at most 4096 rows, one for each prefix of STEP bits.
+        table = F.broadcast(directory) if out is None else directory
+        joined = rest.join(table, F.shiftright("hash", left) == F.col("bucket")).drop("bucket")
+        found = joined.where("bits is not null")
+        out = found if out is None else out.unionByName(found)
+        rest = joined.where("bits is null").drop("bits", "shard_bytes")
+    return out
+
+
 def assign_shards(docs: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     """The shard of every row of ``docs`` (doc_id, text): doc_id, bytes (of
     the text, 0 if NULL), shard (its hash prefix as a string of bits, empty
@@ -52,39 +89,8 @@ def assign_shards(docs: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     hash: one text larger than the limit, or rows equal in id and text. An
     empty table has no shards; columns other than doc_id and text have no effect.
     """
-    return _placed(docs, max_bytes).drop("hash")
-
-
-def _placed(docs: DataFrame, max_bytes: int) -> DataFrame:
-    """The columns of :func:`assign_shards`, and each row's hash."""
     sized = materialize(docs.select("doc_id", _bytes(), _hash()), "sizes")
-    out, rest = None, sized
-    for left in range(BITS - STEP, -1, -STEP):
-        bucket = F.shiftright("hash", left)
-        counted = rest.groupBy(bucket.alias("bucket")).agg(F.sum("bytes").alias("bytes"))
-        directory = materialize(_splits(counted, max_bytes), "directory")
-        depth = BITS - STEP - left
-        located = rest.withColumn("bucket", bucket).join(directory, "bucket")
-        if left == 0:
-            leaf = F.struct(F.lit(STEP).alias("depth"), F.col("bucket").alias("shard"), F.col("bucket_bytes").alias("shard_bytes"))
-            located = located.withColumn("leaf", F.coalesce("leaf", leaf))
-        found = (
-            located.where("leaf is not null")
-            .select("doc_id", "bytes", "hash", "leaf.*")
-            .withColumn("length", F.lit(depth) + F.col("depth"))
-            .select(
-                "doc_id",
-                "bytes",
-                F.expr(f"right(lpad(bin(shard), {BITS}, '0'), length)").alias("shard"),
-                "shard_bytes",
-                "hash",
-            )
-        )
-        out = found if out is None else out.unionByName(found)
-        if left == 0 or directory.where("leaf is null").isEmpty():
-            return out
-        rest = located.where("leaf is null").select("doc_id", "bytes", "hash")
-    return out
+    return _placed(sized, _directories(sized, max_bytes)).select("doc_id", "bytes", F.col("bits").alias("shard"), "shard_bytes")
 
 
 def write_shards(docs: DataFrame, path: str, max_bytes: int = 64 << 20) -> DataFrame:
@@ -93,16 +99,16 @@ def write_shards(docs: DataFrame, path: str, max_bytes: int = 64 << 20) -> DataF
 
     Every row is written once with all its columns, also if its id is NULL or
     repeated. The folders are named by the column ``shard``, or ``shard_`` where
-    ``docs`` has a column of that name.
+    ``docs`` has a column of that name. Texts are shuffled once, to their shards.
     """
     spark, name = docs.sparkSession, "shard"
     while name in [c.lower() for c in docs.columns]:
         name += "_"
-    # Rows with equal hashes share a shard; written out, a small table is broadcast.
-    shards = materialize(_placed(docs, max_bytes).select("hash", F.concat(F.lit(FOLDER), "shard").alias("folder")).distinct(), "shards")
-    rows = docs.select(F.struct("*").alias("row"), _hash()).join(shards, "hash").select("row.*", F.col("folder").alias(name))
+    sized = materialize(docs.select(_bytes(), _hash()), "sizes")
+    placed = _placed(docs.select(F.struct("*").alias("row"), _hash()), _directories(sized, max_bytes))
+    discard(sized)
+    rows = placed.select("row.*", F.concat(F.lit(FOLDER), "bits").alias(name))
     rows.repartition(name).write.partitionBy(name).parquet(path)
-    discard(shards)
     written = spark.read.schema(rows.schema).parquet(path)
     shard = F.substring(name, len(FOLDER) + 1, BITS).alias("shard")
     return written.select("doc_id", _bytes(), shard).withColumn("shard_bytes", F.sum("bytes").over(Window.partitionBy("shard")))
