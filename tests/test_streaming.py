@@ -12,6 +12,7 @@ import pytest
 from ledgerline.operators.summary import monthly_summary
 from ledgerline.plans.pipeline import build
 from ledgerline.operators.notifications import announced_objects
+from ledgerline.plans import streams
 from ledgerline.schema import UPLOAD_EVENTS
 from ledgerline.sources.tables import read_landing_objects, read_order_rows, read_upload_events
 from ledgerline.streaming import ingest
@@ -138,3 +139,20 @@ def test_an_object_listed_after_its_notification_is_taken_in(spark, tmp_path):
     ingest.ingest_batch(first.limit(0), 1, objects, rows, sinks)
     assert sorted(r.object_id for r in ingest.read_object_quality(spark, sinks).collect()) == [1, 2]
     assert ingest.read_streamed_summary(spark, sinks).first().total_orders == 2
+
+
+@pytest.fixture(scope="module")
+def parted_tables(spark):
+    """One object, its order row and its notification (all made up), each table
+    a folder of part files, with the notification delivered twice."""
+    folder, at = tempfile.mkdtemp(prefix="parted-"), dt.datetime(2024, 1, 1, 10)
+    landing_df(spark, [landing(1, "landing/1.csv", uploaded_at=at)]).write.parquet(f"{folder}/landing_objects.parquet")
+    order_df(spark, [order()]).write.parquet(f"{folder}/order_rows.parquet")
+    for _ in range(2):
+        spark.createDataFrame([notice(at, at)], UPLOAD_EVENTS).write.mode("append").parquet(f"{folder}/upload_events.parquet")
+    return folder
+
+
+def test_hourly_uploads_read_a_table_of_part_files(spark, parted_tables):
+    got = streams.streaming_hourly_uploads(spark, parted_tables).collect()
+    assert [tuple(r) for r in got] == [(dt.datetime(2024, 1, 1, 10), 1, 5)]
