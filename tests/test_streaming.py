@@ -156,3 +156,8 @@ def parted_tables(spark):
 def test_hourly_uploads_read_a_table_of_part_files(spark, parted_tables):
     got = streams.streaming_hourly_uploads(spark, parted_tables).collect()
     assert [tuple(r) for r in got] == [(dt.datetime(2024, 1, 1, 10), 1, 5)]
+
+
+def test_streamed_summary_reads_a_table_of_part_files(spark, parted_tables):
+    got = streams.streaming_monthly_summary(spark, parted_tables).collect()
+    assert [(r.year, r.month, r.total_orders) for r in got] == [(2022, 1, 1)]
