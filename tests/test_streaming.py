@@ -161,3 +161,8 @@ def test_hourly_uploads_read_a_table_of_part_files(spark, parted_tables):
 def test_streamed_summary_reads_a_table_of_part_files(spark, parted_tables):
     got = streams.streaming_monthly_summary(spark, parted_tables).collect()
     assert [(r.year, r.month, r.total_orders) for r in got] == [(2022, 1, 1)]
+
+
+def test_notification_dedup_reads_a_table_of_part_files(spark, parted_tables):
+    got = streams.streaming_notification_dedup(spark, parted_tables).collect()
+    assert [(r.notification_id, r.key) for r in got] == [("n1", "landing/1.csv")]
