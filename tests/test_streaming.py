@@ -166,3 +166,8 @@ def test_streamed_summary_reads_a_table_of_part_files(spark, parted_tables):
 def test_notification_dedup_reads_a_table_of_part_files(spark, parted_tables):
     got = streams.streaming_notification_dedup(spark, parted_tables).collect()
     assert [(r.notification_id, r.key) for r in got] == [("n1", "landing/1.csv")]
+
+
+def test_object_ingest_reads_a_table_of_part_files(spark, parted_tables):
+    got = streams.streaming_object_ingest(spark, parted_tables).collect()
+    assert [(r.object_id, r.rows_written) for r in got] == [(1, 1)]
