@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.lines import repeated_lines, without_repeated_lines
+from ledgerline.llm.lines import _possible, repeated_lines, without_repeated_lines
 from ledgerline.llm.mixing import mix, mixed
 from ledgerline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from ledgerline.llm.quality import judge, passing
@@ -174,3 +174,16 @@ def test_repeated_lines_match_brute_force(spark):
     links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
     first = groups(range(len(sets)), links)
     assert {r.doc_id: r.n_removed for r in repeated_lines(docs).collect()} == {k: int(k != g) for k, g in first.items()}
+
+
+def test_unlike_lines_are_ruled_out_before_full_sets_are_compared(spark):
+    """Made-up lines: pairs at every distance, of which all similar ones must stay."""
+    rng = random.Random(5)
+    base = [rng.choice("abcdefgh ") for _ in range(300)]
+    lines = ["".join(base[:300 - n] + [rng.choice("abcdefgh ") for _ in range(n)]) for n in range(0, 300, 6)]
+    sets = [{x[i : i + 5] for i in range(len(x) - 4)} for x in lines]
+    alike = {b for b in range(1, len(lines)) if 100 * len(sets[0] & sets[b]) >= 80 * len(sets[0] | sets[b])}
+    texts = spark.createDataFrame(list(enumerate(lines)), "node long, line string")
+    pairs = spark.createDataFrame([(0, b) for b in range(1, len(lines))], "a long, b long")
+    left = {r.b for r in _possible(pairs, texts, 80).collect()}
+    assert alike and alike <= left and len(left) < len(lines) // 2
