@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from ledgerline.operators.reports import revenue_by_region
 from ledgerline.operators.summary import monthly_summary
 from ledgerline.plans import jobs
 from ledgerline.plans.pipeline import from_tables
+from ledgerline.plans.workspace import FREE_SHUFFLES, materialize
 from ledgerline.sources.tables import read_landing_objects, read_order_rows
 from ledgerline.sources.zones import Zones, read_curated
 
@@ -47,3 +49,14 @@ def test_year_filter_prunes_partitions(spark, sf0001):
     table = jobs.register_job(spark, zones)
     text = plan(monthly_summary(table.where(F.col("year") == 2024)))
     assert "PartitionFilters: [isnotnull(year" in text and "(year#" in text
+
+
+def test_materialize_frees_what_was_shuffled(spark):
+    def shuffle_files():
+        root = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {f for d in root.localDirsString() for f in Path(d).rglob("shuffle_*.data")}
+
+    before, setting = shuffle_files(), spark.conf.get(FREE_SHUFFLES)
+    table = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
+    assert table.count() == 7 and spark.conf.get(FREE_SHUFFLES) == setting
+    assert not {f for f in shuffle_files() - before if f.stat().st_size > 200}
