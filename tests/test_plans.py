@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators.enrichment import enrich
 from ledgerline.operators.reports import revenue_by_region
 from ledgerline.operators.summary import monthly_summary
 from ledgerline.plans import jobs
@@ -60,3 +61,9 @@ def test_materialize_frees_what_was_shuffled(spark):
     table = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count())
     assert table.count() == 7 and spark.conf.get(FREE_SHUFFLES) == setting
     assert not {f for f in shuffle_files() - before if f.stat().st_size > 200}
+
+
+def test_summary_shuffles_no_sums_for_each_order(spark, sf0001):
+    lines = plan(monthly_summary(from_tables(spark, sf0001).clean.transform(enrich))).splitlines()
+    by_order = [x for x in lines if "Aggregate(keys=" in x and "order_id#" in x.split("functions=")[0] and "order_date#" not in x]
+    assert by_order and all("functions=[]" in x for x in by_order)
