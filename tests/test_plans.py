@@ -7,6 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators.cleaning import tag_rows
 from ledgerline.operators.enrichment import enrich
 from ledgerline.operators.reports import revenue_by_region
 from ledgerline.operators.summary import monthly_summary
@@ -15,6 +16,7 @@ from ledgerline.plans.pipeline import from_tables
 from ledgerline.plans.workspace import FREE_SHUFFLES, materialize
 from ledgerline.sources.tables import read_landing_objects, read_order_rows
 from ledgerline.sources.zones import Zones, read_curated
+from tests.helpers import order, order_df
 
 
 def plan(df) -> str:
@@ -67,3 +69,8 @@ def test_summary_shuffles_no_sums_for_each_order(spark, sf0001):
     lines = plan(monthly_summary(from_tables(spark, sf0001).clean.transform(enrich))).splitlines()
     by_order = [x for x in lines if "Aggregate(keys=" in x and "order_id#" in x.split("functions=")[0] and "order_date#" not in x]
     assert by_order and all("functions=[]" in x for x in by_order)
+
+
+def test_no_task_collects_distinct_rows_before_they_are_moved(spark):
+    text = plan(tag_rows(order_df(spark, [order(), order()])))
+    assert text.count("Exchange ") == 1 and text.rindex("Aggregate(") < text.index("Exchange ")
