@@ -176,3 +176,10 @@ def test_sales_become_known_with_the_first_upload(spark):
     got = sorted(tuple(r) for r in restatement_by_upload_month(raw, objects).collect())
     month = lambda m: dt.date(2022, m, 1)
     assert got == [(2022, 1, month(1), 1, 180.0, 180.0), (2022, 1, month(2), 1, 180.0, 360.0), (2022, 1, month(3), 1, 180.0, 540.0)]
+
+
+def test_spellings_are_unified_where_no_row_has_a_date(spark, zones):
+    rows = [order(order_id=i, order_date="soon", region=r) for i, r in enumerate(["East", "East", "east "])]
+    jobs.clean_job(order_df(spark, rows), zones)
+    jobs.enrich_job(spark, zones)
+    assert [r.region for r in zone_changes.conform_text(spark, zones).collect()] == ["East"] * 3
