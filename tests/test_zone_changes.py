@@ -183,3 +183,9 @@ def test_spellings_are_unified_where_no_row_has_a_date(spark, zones):
     jobs.clean_job(order_df(spark, rows), zones)
     jobs.enrich_job(spark, zones)
     assert [r.region for r in zone_changes.conform_text(spark, zones).collect()] == ["East"] * 3
+
+
+def test_dates_are_repaired_where_no_row_has_one(spark, zones):
+    jobs.clean_job(order_df(spark, [order(order_date="2024-02-30"), order(order_date="2024-02-03")]), zones)
+    jobs.enrich_job(spark, zones)
+    assert {(r.year, r.month) for r in zone_changes.repair_dates(spark, zones).collect()} == {(None, None), (2024, 2)}
