@@ -13,14 +13,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import parse_order_date
 from ledgerline.operators.cleaning import clean_rows, quality_report, rows_not_in, tag_rows
 from ledgerline.operators.enrichment import enrich
 from ledgerline.operators.intake import admit_rows, rows_of, validate_objects
 from ledgerline.operators.summary import monthly_summary
-from ledgerline.plans.workspace import materialize
+from ledgerline.plans.workspace import materialize, setting
 from ledgerline.schema import ORDER_FIELDS, SUMMARY, SUMMARY_KEYS
 from ledgerline.sources.partitions import finish_replacement, partitions_of, read_if_there, replace_partitions, within
-from ledgerline.sources.zones import Zones, read_curated, write_parquet, write_report
+from ledgerline.sources.zones import SORTED_AT_ONCE, Zones, read_curated, write_parquet, write_report
 
 MONTHS = ("year", "month")
 
@@ -50,18 +51,22 @@ def take_in_uploads(
     tagged = materialize(tag_rows(spark.read.parquet(f"{zones.raw}/{own}")), "distinct-rows")
     write_report(quality_report(tagged), f"{zones.report}/{own}")
 
-    # Ordered by id, so that looking up a later batch reads few row groups.
-    held, new = read_if_there(spark, zones.processed), materialize(clean_rows(tagged), "clean-rows")
+    # Ordered by id within files, so that looking up a later batch reads few pages.
+    held, new = read_if_there(spark, zones.processed), clean_rows(tagged)
     fresh = new if held is None else rows_not_in(new, held.where(F.col("batch") != batch))
-    write_parquet(fresh.orderBy("order_id"), f"{zones.processed}/{own}")
-    curated = enrich(spark.read.schema(ORDER_FIELDS).parquet(f"{zones.processed}/{own}")).withColumn("batch", F.lit(batch))
-    writer = curated.hint("rebalance", *MONTHS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*MONTHS, "batch").parquet(zones.curated)
+    write_parquet(fresh.sortWithinPartitions("order_id"), f"{zones.processed}/{own}")
+    added, day = spark.read.schema(ORDER_FIELDS).parquet(f"{zones.processed}/{own}"), parse_order_date(F.col("order_date"))
+    added = added.withColumns({"year": F.year(day), "month": F.month(day)})
+    # Cleaning leaves a month's rows together, the comparison with other batches doesn't.
+    placed = enrich(added if held is None else added.hint("rebalance", *MONTHS)).withColumn("batch", F.lit(batch))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", SORTED_AT_ONCE):
+        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*MONTHS, "batch").parquet(zones.curated)
 
     finish_replacement(spark, zones.summary, MONTHS)
-    months = partitions_of(curated, MONTHS)
+    months = partitions_of(added, MONTHS)
     summary = materialize(monthly_summary(read_curated(spark, zones.curated).where(within(months, MONTHS))), "new-summary")
-    before = read_if_there(spark, zones.summary)
+    before = read_if_there(spark, zones.summary, summary.select(*MONTHS).schema)
     changes = materialize(summary_changes(summary, before), "summary-changes")
     replace_partitions(summary, zones.summary, MONTHS, months)
     return changes

@@ -189,3 +189,16 @@ def test_dates_are_repaired_where_no_row_has_one(spark, zones):
     jobs.clean_job(order_df(spark, [order(order_date="2024-02-30"), order(order_date="2024-02-03")]), zones)
     jobs.enrich_job(spark, zones)
     assert {(r.year, r.month) for r in zone_changes.repair_dates(spark, zones).collect()} == {(None, None), (2024, 2)}
+
+
+def undated(spark, **fields):
+    """Two made-up rows without a readable date, from two objects."""
+    return order_df(spark, [order(order_id=i, object_id=i, order_date="soon", customer_id=i, **fields) for i in (1, 2)])
+
+
+def test_uploads_without_dates_change_the_summary(spark, zones):
+    objects = landing_df(spark, [landing(i, f"landing/{i}.csv", uploaded_at=dt.datetime(2024, i, 1)) for i in (1, 2)])
+    border = dt.datetime(2024, 1, 15)
+    incremental.take_in_uploads(objects, undated(spark), zones, "a", until=border)
+    changes = incremental.take_in_uploads(objects, undated(spark), zones, "b", since=border)
+    assert [(r.change, r.total_orders) for r in changes.collect()] == [("changed", 2)]
