@@ -202,3 +202,11 @@ def test_uploads_without_dates_change_the_summary(spark, zones):
     incremental.take_in_uploads(objects, undated(spark), zones, "a", until=border)
     changes = incremental.take_in_uploads(objects, undated(spark), zones, "b", since=border)
     assert [(r.change, r.total_orders) for r in changes.collect()] == [("changed", 2)]
+
+
+def test_a_customer_is_erased_where_no_row_has_a_date(spark, zones):
+    for path in (zones.raw, zones.quarantine, zones.processed):
+        zone_changes.write_by_customer(undated(spark), path)
+    jobs.enrich_job(spark, zones, move=True)
+    account = {r.zone: r.rows_left for r in zone_changes.erase_customer(spark, zones, 1).collect()}
+    assert set(account.values()) == {1} and [r.customer_id for r in read_curated(spark, zones.curated).collect()] == [2]
