@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.dates import parse_order_date
 from ledgerline.functions.money import rounded_sum
@@ -17,10 +18,13 @@ from ledgerline.operators.enrichment import enrich
 from ledgerline.operators.summary import monthly_summary
 from ledgerline.plans.workspace import materialize
 from ledgerline.plans.zone_changes import MONTHS, report_of_zones
-from ledgerline.sources.partitions import finish_replacement, partitions_of, replace_partitions, within
+from ledgerline.sources.partitions import finish_replacement, partitions_of, read_if_there, replace_partitions, within
 from ledgerline.sources.zones import Zones, read_curated, write_partitioned, write_report
 
 
+_KEYS = T.StructType([T.StructField(k, T.IntegerType()) for k in MONTHS])
+
+
 def _by_month(rows: DataFrame) -> DataFrame:
     day = parse_order_date(F.col("order_date"))
     return rows.withColumns({"year": F.year(day), "month": F.month(day)})
@@ -29,19 +33,20 @@ def _by_month(rows: DataFrame) -> DataFrame:
 def write_zones_by_month(raw: DataFrame, zones: Zones) -> None:
     """Write ``raw`` (order rows with their object_id) and all later zones."""
     write_partitioned(_by_month(raw), zones.raw, MONTHS)
-    raw = raw.sparkSession.read.parquet(zones.raw)
+    raw = read_if_there(raw.sparkSession, zones.raw, _KEYS)
     _build_months(raw, zones, partitions_of(raw, MONTHS))
 
 
 def _build_months(raw: DataFrame, zones: Zones, months: list[Row]) -> None:
     """Make the later zones hold, in ``months``, what cleaning ``raw`` gives, and
-    count the quality report anew."""
+    count the quality report anew. Cleaning leaves a month's rows together, so that
+    they are written where they are."""
     spark = raw.sparkSession
     tagged = materialize(tag_rows(raw.select(*FIELDS, "object_id")), "distinct-rows")
     clean = clean_rows(tagged)
-    replace_partitions(_by_month(quarantine(tagged)), zones.quarantine, MONTHS, months)
-    replace_partitions(_by_month(clean), zones.processed, MONTHS, months)
-    replace_partitions(enrich(clean), zones.curated, MONTHS, months)
+    replace_partitions(_by_month(quarantine(tagged)), zones.quarantine, MONTHS, months, False)
+    replace_partitions(_by_month(clean), zones.processed, MONTHS, months, False)
+    replace_partitions(enrich(clean), zones.curated, MONTHS, months, False)
     summary = monthly_summary(read_curated(spark, zones.curated).where(within(months, MONTHS)))
     replace_partitions(summary, zones.summary, MONTHS, months)
     write_report(report_of_zones(spark, zones), zones.report)
@@ -59,7 +64,7 @@ def withdraw_objects(spark: SparkSession, zones: Zones, gone: DataFrame) -> Data
     for path in (zones.raw, zones.quarantine, zones.processed, zones.curated, zones.summary):
         finish_replacement(spark, path, MONTHS)
     gone = materialize(gone.select("object_id").distinct(), "withdrawn")
-    raw = spark.read.parquet(zones.raw)
+    raw = read_if_there(spark, zones.raw, _KEYS)
     theirs = raw.join(gone, "object_id", "left_semi")
     months = partitions_of(theirs, MONTHS)
     others = raw.where(within(months, MONTHS)).join(gone, "object_id", "left_anti")
@@ -78,5 +83,5 @@ def withdraw_objects(spark: SparkSession, zones: Zones, gone: DataFrame) -> Data
 
     if months:
         _build_months(others, zones, months)
-        replace_partitions(others, zones.raw, MONTHS, months)
+        replace_partitions(others, zones.raw, MONTHS, months, False)
     return account

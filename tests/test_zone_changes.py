@@ -210,3 +210,10 @@ def test_a_customer_is_erased_where_no_row_has_a_date(spark, zones):
     jobs.enrich_job(spark, zones, move=True)
     account = {r.zone: r.rows_left for r in zone_changes.erase_customer(spark, zones, 1).collect()}
     assert set(account.values()) == {1} and [r.customer_id for r in read_curated(spark, zones.curated).collect()] == [2]
+
+
+def test_an_object_is_withdrawn_where_no_row_has_a_date(spark, zones):
+    withdrawal.write_zones_by_month(undated(spark), zones)
+    gone = spark.createDataFrame([(1,)], "object_id bigint")
+    assert [r.rows_removed for r in withdrawal.withdraw_objects(spark, zones, gone).collect()] == [1]
+    assert [r.order_id for r in read_curated(spark, zones.curated).collect()] == [2]
