@@ -1,0 +1,62 @@
+"""Sets of character shingles of many lines at once, as hashes in numpy arrays."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+
+#: Characters (UTF-16 units) per shingle.
+WIDTH = 5
+#: Lines and units that are taken at once.
+LINES, UNITS = 1_024, 1 << 20
+#: Bits of a shingle's hash. The bits above them hold the line's number.
+HASH_BITS = 53
+
+
+def _units(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-16 units of an array of binary lines, and where each line ends."""
+    offsets = np.frombuffer(lines.buffers()[1], np.int32)[lines.offset : lines.offset + len(lines) + 1].astype(np.int64)
+    units = np.frombuffer(lines.buffers()[2], np.uint8)[offsets[0] : offsets[-1]].view("<u2")
+    return units, (offsets[1:] - offsets[0]) // 2
+
+
+def slices(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in parts of few enough lines and units in ``column``."""
+    ends = _units(batch.column(column))[1] if batch.num_rows else np.empty(0, np.int64)
+    at = 0
+    while at < batch.num_rows:
+        full = np.searchsorted(ends, (ends[at - 1] if at else 0) + UNITS)
+        end = min(at + LINES, max(int(full), at + 1))
+        yield batch.slice(at, end - at)
+        at = end
+
+
+def shingle_sets(lines: pa.Array) -> np.ndarray:
+    """The distinct shingles of each line, sorted by line and hash: the line's
+    number above ``HASH_BITS`` bits of the hash. A line shorter than a shingle is one."""
+    units, ends = _units(lines)
+    starts = np.r_[0, ends[:-1]]
+    u = np.r_[units, np.zeros(WIDTH - 1, "<u2")].astype(np.uint64)
+    n = len(units)
+    h = u[:n] | u[1 : n + 1] << np.uint64(16) | u[2 : n + 2] << np.uint64(32) | u[3 : n + 3] << np.uint64(48)
+    last = u[4:]
+    short = np.flatnonzero((ends - starts < WIDTH) & (ends > starts))
+    size = (ends - starts)[short]
+    h[starts[short]] &= np.uint64(2**64 - 1) >> (16 * (WIDTH - 1 - size)).astype(np.uint64)
+    last[starts[short]] = (size + (1 << 16)).astype(np.uint64)
+    h *= np.uint64(0x9E3779B97F4A7C15)
+    h ^= h >> np.uint64(32)
+    h += last * np.uint64(0xD6E8FEB86659FD93)
+    h *= np.uint64(0xBF58476D1CE4E5B9)
+    h ^= h >> np.uint64(29)
+    h *= np.uint64(0x94D049BB133111EB)
+    h >>= np.uint64(64 - HASH_BITS)
+    h |= np.repeat(np.arange(len(ends), dtype=np.uint64) << np.uint64(HASH_BITS), ends - starts)
+    whole = np.ones(n, bool)
+    for k in range(1, WIDTH):  # no shingle starts in a line's last units, except at its start
+        at = np.maximum(ends - k, starts + 1)
+        whole[at[at < ends]] = False
+    found = np.sort(h[whole])
+    return found[np.r_[True, found[1:] != found[:-1]]] if len(found) else found

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import components
-from ledgerline.llm.lines import _possible, repeated_lines, without_repeated_lines
+from ledgerline.llm.lines import BANDS, _apart, _lists, _possible, _sketches, repeated_lines, without_repeated_lines
 from ledgerline.llm.mixing import mix, mixed
 from ledgerline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from ledgerline.llm.quality import judge, passing
@@ -187,3 +187,21 @@ def test_unlike_lines_are_ruled_out_before_full_sets_are_compared(spark):
     pairs = spark.createDataFrame([(0, b) for b in range(1, len(lines))], "a long, b long")
     left = {r.b for r in _possible(pairs, texts, 80).collect()}
     assert alike and alike <= left and len(left) < len(lines) // 2
+
+
+def test_a_large_group_of_lines_below_the_limit_makes_few_pairs(spark):
+    """Made-up copies of one line, each changed in other places: all are alike,
+    but only the two that share their changes are similar enough."""
+    rng = random.Random(8)
+    base = [rng.choice("abcdefgh ") for _ in range(400)]
+    lines = []
+    for _ in range(300):
+        line = list(base)
+        for k in rng.sample(range(400), 12):
+            line[k] = rng.choice("uvwxyz")
+        lines.append("".join(line))
+    lines.append(lines[7][:-1] + "!")
+    sketches = _sketches(spark.createDataFrame(list(enumerate(lines)), "node long, line string")).cache()
+    alone = spark.createDataFrame([], "node long, component long")
+    pairs = {(r.a, r.b) for r in _apart(_lists(sketches, range(len(BANDS))), alone, sketches, 80).collect()}
+    assert (7, 300) in pairs and len(pairs) < len(lines)
