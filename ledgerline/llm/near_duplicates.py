@@ -241,13 +241,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     similarity = percent / 100
     docs = docs.select("doc_id", "text")
     head = F.slice("set", 1, SKETCH).alias("sketch")
-    all_rows = materialize(_with_sets(docs, width).select("doc_id", "version", "node", F.size("set").alias("n"), head), "sketches")
+    sketched = materialize(_with_sets(docs, width).select("doc_id", "version", "node", F.size("set").alias("n"), head), "sketches")
     sets = materialize(
-        all_rows.where("n > 0").groupBy("node").agg(
+        sketched.where("n > 0").groupBy("node").agg(
             F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")
         ),
         "sets",
     )
+    # Sketches take most of the space; from here on only those of distinct sets are read.
+    all_rows = materialize(sketched.drop("sketch"), "rows")
+    discard(sketched)
     entries = materialize(_postings(sets), "entries")
     read = _candidates(entries, similarity)
     long_lists = read.where("b is null").select(F.col("a").alias("key"))
