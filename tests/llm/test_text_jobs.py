@@ -15,6 +15,7 @@ from ledgerline.llm.mixing import mix, mixed
 from ledgerline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from ledgerline.llm.quality import judge, passing
 from ledgerline.llm.sharding import assign_shards, write_shards
+from ledgerline.plans import workspace
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -128,6 +129,13 @@ def test_near_duplicates_match_brute_force(odd_docs, no_docs):
     assert near_duplicates(no_docs).count() == without_near_duplicates(no_docs).count() == 0
 
 
+def test_near_duplicates_keep_sketches_once(spark, odd_docs):
+    """Only the sketches of distinct sets stay on disk, not those of every document."""
+    before = set(workspace._made)
+    near_duplicates(odd_docs, width=2).collect()
+    assert not [f for f in set(workspace._made) - before if "/sketches-" in f]
+
+
 def test_one_large_group_of_near_copies(spark):
     """Every text differs from every other in two words; all are one group."""
     base = [f"w{i}" for i in range(100)]
@@ -189,6 +197,18 @@ def test_unlike_lines_are_ruled_out_before_full_sets_are_compared(spark):
     assert alike and alike <= left and len(left) < len(lines) // 2
 
 
+def test_lines_are_compared_inside_spark(spark, capsys):
+    """Executors start no Python workers for signatures, sketches and full sets."""
+    texts = spark.createDataFrame([(1, "one made-up line"), (2, "one made-up linE")], "node long, line string").coalesce(1)
+    texts.write.mode("overwrite").saveAsTable("compared_lines")
+    texts = spark.table("compared_lines")
+    _sketches(texts).explain()
+    _possible(texts.selectExpr("node as a", "node + 1 as b"), texts, 80).explain()
+    plans = capsys.readouterr().out
+    assert "xxhash64" in plans and "Arrow" not in plans and "Python" not in plans
+    spark.sql("drop table compared_lines")
+
+
 def test_a_large_group_of_lines_below_the_limit_makes_few_pairs(spark):
     """Made-up copies of one line, each changed in other places: all are alike,
     but only the two that share their changes are similar enough."""
